@@ -26,8 +26,9 @@ SAMPLE_SQL = ("SELECT subcategory, SUM(sold_count) AS units, SUM(estimated_reven
               "COUNT(*) AS listings FROM products GROUP BY subcategory")
 
 
-def _distinct_records(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates(["source_file", "file_pos"])
+def _distinct_records(raw: DataFrame, *cols: str) -> DataFrame:
+    """Distinct landed records (copies of a record are identical rows)."""
+    return raw.select("source_file", "file_pos", *cols).distinct()
 
 
 def _titles(raw: DataFrame) -> DataFrame:
@@ -42,13 +43,13 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _distinct_records(Tables(spark, tables_dir).raw_listings)
+    raw = _distinct_records(Tables(spark, tables_dir).raw_listings, "price")
     return raw.select("source_file", "file_pos", F.col("price").alias("price_raw"),
                       normalize_price(F.col("price")).alias("price"))
 
 
 def normalize_sold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _distinct_records(Tables(spark, tables_dir).raw_listings)
+    raw = _distinct_records(Tables(spark, tables_dir).raw_listings, "sold_count")
     return raw.select("source_file", "file_pos", F.col("sold_count").alias("sold_raw"),
                       normalize_sold_count(F.col("sold_count")).alias("sold_count"))
 

@@ -68,15 +68,17 @@ def stream_snapshot_history(stream: DataFrame, keywords: DataFrame, gazetteer: D
         spark = batch.sparkSession
         rows = batch.select(*RAW_COLUMNS).withColumn(
             "snapshot_date", F.to_date(parse_iso_timestamp(F.col("timestamp"))))
-        rows.write.mode("append").partitionBy("snapshot_date").parquet(staged_root)
+        (rows.repartitionByRange("snapshot_date", "source_file", "file_pos").write.mode("append")
+         .partitionBy("snapshot_date").parquet(staged_root))
         days = [r[0] for r in rows.select("snapshot_date").distinct().collect()]  # days in this batch
         if not days:
             return
-        staged = (spark.read.parquet(staged_root).where(F.col("snapshot_date").isin(days))
-                  .dropDuplicates(["source_file", "file_pos"]))
+        # Replayed or repeated records collapse in the first-row-per-URL step.
+        staged = spark.read.parquet(staged_root).where(F.col("snapshot_date").isin(days))
         rebuilt = clean_listings(staged.select("snapshot_date", *RAW_COLUMNS), keywords, gazetteer,
                                  terms, by=["snapshot_date"])
-        append_day_runs(rebuilt, history_root, "snapshot_date")
+        append_day_runs(rebuilt, history_root, "snapshot_date",
+                        cluster_by=["snapshot_date", "product_url"])
 
     writer = stream.writeStream.foreachBatch(upkeep).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -111,14 +113,15 @@ def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
         on_time = (batch.where(~late_observation(F.col("observed_at"), F.col("ingested_at"),
                                                  close_after_days))
                    .withColumn("week_start", F.to_date(F.date_trunc("week", F.col("observed_at")))))
-        on_time.write.mode("append").partitionBy("week_start").parquet(staged_root)
+        (on_time.repartitionByRange("week_start", "product_url").write.mode("append")
+         .partitionBy("week_start").parquet(staged_root))
         weeks = [r[0] for r in on_time.select("week_start").distinct().collect()]  # weeks in batch
         if not weeks:
             return
         staged = spark.read.parquet(staged_root).where(F.col("week_start").isin(weeks))
         weekly = (period_demand(staged, ("week",))
                   .select(F.col("period_start").alias("week_start"), "subcategory", "units", "listings"))
-        append_day_runs(weekly, weekly_root, "week_start")
+        append_day_runs(weekly, weekly_root, "week_start", cluster_by=["week_start"])
 
     writer = stream.writeStream.foreachBatch(upkeep).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
