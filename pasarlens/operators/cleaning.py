@@ -48,8 +48,10 @@ def assign_subcategory(raw: DataFrame, keywords: DataFrame,
     lookup = broadcast_if_small(
         keywords.groupBy("keyword").agg(F.min("subcategory").alias("_mapped")))
     joined = raw.join(lookup, raw["_keyword"] == lookup["keyword"], "left")
-    cols = [F.coalesce(F.col("_mapped"), F.lit(default)).alias("subcategory")
-            if c == "subcategory" else raw[c] for c in raw.columns]
+    mapped = F.coalesce(F.col("_mapped"), F.lit(default)).alias("subcategory")
+    cols = [mapped if c == "subcategory" else raw[c] for c in raw.columns]
+    if "subcategory" not in raw.columns:
+        cols.append(mapped)
     return joined.select(*cols)
 
 
