@@ -8,6 +8,8 @@ Flavors and variants come from a vocabulary table (``term``, ``kind``,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pasarlens.lookups import collect_bounded
@@ -44,15 +46,45 @@ def vocabulary(terms: DataFrame, kind: str) -> list[str]:
     return [r["term"] for r in rows if r["term"] is not None]
 
 
-def first_term(title: Column, terms: list[str], as_label: bool = False) -> Column:
+def first_term(title: Column, terms: list[str], as_label: bool = False,
+               whole_word: bool = False) -> Column:
     """First term, in list order, that is a substring of the lower-cased title.
 
-    Matches inside words count. With ``as_label`` spaces in the term become
-    underscores. NULL titles and titles without a match give NULL.
+    Matches inside words count (``candy`` contains ``can``) unless
+    ``whole_word`` is set, which requires word boundaries around the term.
+    With ``as_label`` spaces in the term become underscores. NULL titles and
+    titles without a match give NULL.
     """
     lowered = F.lower(title)
     result = F.lit(None).cast("string")
     for term in reversed(terms):
         value = term.replace(" ", "_") if as_label else term
-        result = F.when(lowered.contains(term), F.lit(value)).otherwise(result)
+        if whole_word:
+            hit = lowered.rlike(r"(?U)(?<![\p{L}\p{N}_])" + re.escape(term) + r"(?![\p{L}\p{N}_])")
+        else:
+            hit = lowered.contains(term)
+        result = F.when(hit, F.lit(value)).otherwise(result)
     return result
+
+
+# Grams or millilitres per unit, for the correctly scaled pack quantity.
+UNIT_SCALE = {"g": 1, "gr": 1, "gram": 1, "kg": 1000, "kilogram": 1000,
+              "ml": 1, "l": 1000, "ltr": 1000, "liter": 1000}
+UNIT_DIMENSION = {"g": "g", "gr": "g", "gram": "g", "kg": "g", "kilogram": "g",
+                  "ml": "ml", "l": "ml", "ltr": "ml", "liter": "ml"}
+
+
+def pack_quantity(title: Column) -> Column:
+    """The first size mention scaled to grams or millilitres: struct(quantity, unit).
+
+    Unlike ``extract_weight`` (which keeps the published spelling, where litres
+    are relabelled without scaling), ``1,5 Liter`` gives (1500.0, 'ml').
+    """
+    number = F.regexp_extract(title, WEIGHT_PATTERN, 1)
+    unit = F.lower(F.regexp_extract(title, WEIGHT_PATTERN, 2))
+    scale, dim = F.lit(None).cast("int"), F.lit(None).cast("string")
+    for spelling in UNIT_SCALE:
+        scale = F.when(unit == spelling, F.lit(UNIT_SCALE[spelling])).otherwise(scale)
+        dim = F.when(unit == spelling, F.lit(UNIT_DIMENSION[spelling])).otherwise(dim)
+    qty = F.regexp_replace(number, ",", ".").try_cast("double") * scale
+    return F.when(number != "", F.struct(qty.alias("quantity"), dim.alias("unit")))

@@ -41,13 +41,20 @@ def first_match_replace(col: Column, pattern: str, replacement: str) -> Column:
     return F.regexp_replace(col, r"^([\s\S]*?)" + pattern, "$1" + replacement)
 
 
-def title_key(col: Column) -> Column:
+def title_key(col: Column, replace_all: bool = False) -> Column:
     """Normalized product title used to group listings of one product.
 
     Each step replaces only its first match: drop ``**`` and the white space
     after it; drop the shortest ``[...]`` span with the white space around it;
     collapse a run of white space to one space; trim spaces; lower-case.
+    With ``replace_all`` every match is replaced and removed spans leave one
+    space, so ``Wafer [X] Keju`` gives ``wafer keju`` instead of ``waferkeju``.
     """
+    if replace_all:
+        s = F.regexp_replace(col, r"\*\*" + ASCII_SPACE_CLASS + "*", "")
+        s = F.regexp_replace(s, r"\[[^\n]*?\]", " ")
+        s = F.regexp_replace(s, ASCII_SPACE_CLASS + "+", " ")
+        return F.lower(F.trim(s))
     s = first_match_replace(col, r"\*\*" + ASCII_SPACE_CLASS + "*", "")
     s = first_match_replace(s, ASCII_SPACE_CLASS + r"*\[[^\n]*?\]" + ASCII_SPACE_CLASS + "*", "")
     s = first_match_replace(s, ASCII_SPACE_CLASS + "+", " ")

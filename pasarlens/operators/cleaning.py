@@ -25,7 +25,7 @@ from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.functions.text import empty_to_null, strip_unicode
 from pasarlens.lookups import broadcast_if_small
 from pasarlens.session import checkpoint_root
-from pasarlens.schemas import PRODUCT_COLUMNS
+from pasarlens.schemas import PRODUCT_COLUMNS, RAW_COLUMNS, RAW_LISTING_SCHEMA
 
 DEFAULT_SUBCATEGORY = "snacks"
 INGEST_ORDER = ("source_file", "file_pos")
@@ -38,6 +38,24 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """Select exactly the schema's columns in its order.
+
+    Absent columns are added as typed NULLs, extra columns dropped and present
+    ones cast to the declared type.
+    """
+    return df.select(*[(F.col(f.name).cast(f.dataType) if f.name in df.columns
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate landed batches by column name, keeping duplicates."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
+
+
 def assign_subcategory(raw: DataFrame, keywords: DataFrame,
                        default: str = DEFAULT_SUBCATEGORY) -> DataFrame:
     """Replace ``subcategory`` by the keyword map's value for the exact ``_keyword``.
@@ -177,6 +195,10 @@ def clean_listings(raw: DataFrame, keywords: DataFrame, gazetteer: DataFrame,
     them instead of deduplicating twice, and a lost executor does not force a
     recomputation from the landed files.
     """
+    missing = [c for c in RAW_COLUMNS if c not in raw.columns]
+    if missing:
+        raw = raw.select("*", *[F.lit(None).cast(RAW_LISTING_SCHEMA[c].dataType).alias(c)
+                                for c in missing])
     df = prepare_priced(raw, keywords, by)
     if materialize:
         checkpoint_root(df.sparkSession)

@@ -28,18 +28,24 @@ def province_places(spark: SparkSession, gazetteer: DataFrame, provinces: list[s
     A known province expands to all its gazetteer cities; a name that is not a
     gazetteer province stands for a city of that name.
     """
-    chosen = spark.createDataFrame([(p,) for p in provinces], "name string")
+    chosen = F.broadcast(spark.createDataFrame([(p,) for p in provinces], "name string"))
     known = gazetteer.select(F.col("province").alias("name")).distinct()
     expanded = (gazetteer.join(chosen, gazetteer["province"] == chosen["name"], "left_semi")
                 .select(F.col("city").alias("place")))
-    unknown = chosen.join(known, "name", "left_anti").select(F.col("name").alias("place"))
+    unknown = chosen.join(broadcast_if_small(known), "name", "left_anti").select(
+        F.col("name").alias("place"))
     return expanded.unionByName(unknown).distinct()
 
 
 def filter_provinces(products: DataFrame, gazetteer: DataFrame, provinces: list[str]) -> DataFrame:
-    """Listings whose exact ``shop_location`` is a place of the chosen provinces."""
-    places = broadcast_if_small(province_places(products.sparkSession, gazetteer, provinces))
-    return products.join(places, products["shop_location"] == places["place"], "left_semi")
+    """Listings whose exact ``shop_location`` is a place of the chosen provinces.
+
+    The places come from the bounded gazetteer, so they are collected into an
+    ``isin`` list: the filter then reaches the Parquet scan and skips row
+    groups of the location-sorted published table.
+    """
+    places = collect_bounded(province_places(products.sparkSession, gazetteer, provinces))
+    return products.filter(F.col("shop_location").isin([r["place"] for r in places]))
 
 
 def filter_market(products: DataFrame, gazetteer: DataFrame, subcategories: str | None = None,

@@ -189,11 +189,15 @@ def threshold_quadrants(products: DataFrame, daily_units: float = 10.0, rating:
 
 def search_listings(products: DataFrame, text: str, start_date: str | None = None,
                     end_date: str | None = None) -> DataFrame:
-    """Case-insensitive title search, optionally within collection dates (inclusive)."""
+    """Case-insensitive title search, optionally within collection dates (inclusive).
+
+    The date range is written as plain comparisons on ``timestamp`` so that it
+    reaches the Parquet scan as pushed filters and skips row groups.
+    """
     cond = F.lower(F.col("product_name")).contains(text.lower())
-    day = F.to_date(F.col("timestamp"))
+    ts = F.col("timestamp")
     if start_date:
-        cond = cond & (day >= F.lit(start_date).cast("date"))
+        cond = cond & (ts >= F.lit(start_date).cast("date").cast("timestamp_ntz"))
     if end_date:
-        cond = cond & (day <= F.lit(end_date).cast("date"))
+        cond = cond & (ts < F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz"))
     return products.filter(cond)
