@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pasarlens.functions.bands import rating_category
 from pasarlens.functions.parsing import (json_blank, normalize_price, normalize_sold_count,
@@ -81,16 +81,21 @@ def url_group(url: Column) -> Column:
 def dedup_listings(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First record per product URL (per ``by`` group) in ingest order.
 
-    Uses ``min`` over a struct led by the ingest order, which aggregates
-    partially on each partition before the shuffle: a URL group holding a large
-    share of the rows (such as the blank URL) never lands whole in one task.
-    Re-delivered files repeat identical rows, so the first row is unambiguous.
+    A ``row_number() == 1`` filter, which Spark plans with a partial group
+    limit on every partition before the shuffle: each partition forwards at
+    most one row per URL, so a URL group holding a large share of the rows
+    (such as the blank URL) never lands whole in one task. Re-delivered files
+    repeat identical rows, so the first row is unambiguous.
     """
-    cols = list(raw.columns)
-    rest = [c for c in cols if c not in INGEST_ORDER and c not in by]
-    first = (raw.groupBy(*by, url_group(F.col("product_url")).alias("_url_group"))
-             .agg(F.min(F.struct(*INGEST_ORDER, *rest)).alias("_first")))
-    return first.select(*[F.col(c) if c in by else F.col(f"_first.{c}") for c in cols])
+    return first_per_group(raw, [*[F.col(c) for c in by], url_group(F.col("product_url"))],
+                           [F.col(c) for c in INGEST_ORDER])
+
+
+def first_per_group(df: DataFrame, keys: list, order: list) -> DataFrame:
+    """The first row of every ``keys`` group in ``order`` (skew-safe, see above)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn("_first_rank", F.row_number().over(w))
+            .where(F.col("_first_rank") == 1).drop("_first_rank"))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pasarlens.operators.cleaning import assign_subcategory, filter_region, url_group
+from pasarlens.operators.cleaning import (assign_subcategory, filter_region, first_per_group,
+                                          url_group)
 from pasarlens.schemas import COLLECTED_COLUMNS
 from pasarlens.sources.landing import record_json, write_json_array_files
 
@@ -63,10 +64,8 @@ def _as_records(flat: DataFrame, keywords: DataFrame) -> DataFrame:
 def collect_listings(results: DataFrame, keywords: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Flat regional collector records, the first result per product URL."""
     recs = _as_records(filter_region(flatten_search_results(results), gazetteer), keywords)
-    order = ["collected_at", "position", "keyword"]
-    first = (recs.groupBy(url_group(F.col("product_url")).alias("_g"))
-             .agg(F.min(F.struct(*order, *COLLECTED_COLUMNS)).alias("r")))
-    return first.select(*[F.col(f"r.{c}").alias(c) for c in COLLECTED_COLUMNS])
+    order = [F.col(c) for c in ("collected_at", "position", "keyword")]
+    return first_per_group(recs, [url_group(F.col("product_url"))], order).select(*COLLECTED_COLUMNS)
 
 
 def keyword_order(keywords: DataFrame) -> DataFrame:
@@ -92,9 +91,7 @@ def cap_collection(results: DataFrame, keywords: DataFrame, gazetteer: DataFrame
     capped = flat.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= per_keyword)
     recs = _as_records(filter_region(capped, gazetteer), keywords)
     walk = ["kw_order", "collected_at", "position"]
-    first = (recs.groupBy(url_group(F.col("product_url")).alias("_g"))
-             .agg(F.min(F.struct(*walk, *COLLECTED_COLUMNS)).alias("r")))
-    kept = first.select(*[F.col(f"r.{c}").alias(c) for c in walk + COLLECTED_COLUMNS])
+    kept = first_per_group(recs, [url_group(F.col("product_url"))], [F.col(c) for c in walk])
     return kept.orderBy(*walk).limit(target).select(*COLLECTED_COLUMNS)
 
 
