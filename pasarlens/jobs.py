@@ -298,6 +298,18 @@ def entry_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opportunity.entry_specs(Tables(spark, tables_dir).products)
 
 
+def shop_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opportunity.shop_concentration(Tables(spark, tables_dir).products)
+
+
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.price_changes(Tables(spark, tables_dir).listing_observations)
+
+
+def weekly_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.weekly_entries(Tables(spark, tables_dir).listing_observations)
+
+
 # ------------------------------------------------------------- views
 
 def subcategory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

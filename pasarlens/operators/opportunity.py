@@ -147,3 +147,29 @@ def entry_specs(products: DataFrame, min_listings: int = 3) -> DataFrame:
         "units_per_shop")).alias("b"))
     return best.select("subcategory", "b.flavor", "b.weight", "b.variant", "b.price_range",
                        "b.units", "b.listings", "b.units_per_shop")
+
+
+def shop_concentration(products: DataFrame, top: int = 5) -> DataFrame:
+    """How much of each subcategory's demand a few sellers hold.
+
+    Per subcategory: shops with a name, their units, the best-selling shop and
+    its share, the share of the ``top`` best-selling shops and the
+    Herfindahl index over shop shares (NULL shares when units are 0). The top
+    shops come from a ``row_number`` filter that Spark limits per partition
+    before the shuffle.
+    """
+    per_shop = (products.where(F.col("shop_name").isNotNull())
+                .groupBy("subcategory", "shop_name").agg(F.sum("sold_count").alias("su")))
+    totals = per_shop.groupBy("subcategory").agg(
+        F.count(F.lit(1)).alias("shops"), F.sum("su").alias("units"),
+        F.sum(F.col("su").cast("double") * F.col("su")).alias("_sq"),
+        F.min_by(F.struct("su", F.col("shop_name")), F.struct(-F.col("su"), F.col("shop_name"))).alias("_best"))
+    w = Window.partitionBy("subcategory").orderBy(F.desc("su"), F.asc("shop_name"))
+    top_units = (per_shop.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top)
+                 .groupBy("subcategory").agg(F.sum("su").alias("_top")))
+    u = F.col("units").cast("double")
+    return (totals.join(top_units, "subcategory")
+            .select("subcategory", "shops", "units", F.col("_best.shop_name").alias("top_shop"),
+                    F.when(F.col("units") != 0, F.col("_best.su") / u).alias("top_shop_share"),
+                    F.when(F.col("units") != 0, F.col("_top") / u).alias("top5_share"),
+                    F.when(F.col("units") != 0, F.col("_sq") / (u * u)).alias("hhi")))
