@@ -24,7 +24,7 @@ from pasarlens.functions.parsing import (json_blank, normalize_price, normalize_
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.functions.text import empty_to_null, strip_unicode
 from pasarlens.lookups import broadcast_if_small
-from pasarlens.session import checkpoint_root
+from pasarlens.session import work_dir
 from pasarlens.schemas import PRODUCT_COLUMNS, RAW_COLUMNS, RAW_LISTING_SCHEMA
 
 DEFAULT_SUBCATEGORY = "snacks"
@@ -195,10 +195,11 @@ def clean_listings(raw: DataFrame, keywords: DataFrame, gazetteer: DataFrame,
     deduplication and medians computed within the group; those columns are kept
     in front of the curated ones.
 
-    With ``materialize`` the deduplicated, parsed rows are checkpointed to the
-    session's checkpoint folder: the median pass and the main pass then read
-    them instead of deduplicating twice, and a lost executor does not force a
-    recomputation from the landed files.
+    With ``materialize`` the deduplicated, parsed rows are written once as a
+    Parquet table under the session's checkpoint folder (shared storage): the
+    median pass and the main pass then read them instead of deduplicating
+    twice, and a lost executor does not force a recomputation from the landed
+    files. Parquet keeps that intermediate compact (columnar, compressed).
     """
     missing = [c for c in RAW_COLUMNS if c not in raw.columns]
     if missing:
@@ -206,8 +207,10 @@ def clean_listings(raw: DataFrame, keywords: DataFrame, gazetteer: DataFrame,
                                 for c in missing])
     df = prepare_priced(raw, keywords, by)
     if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        spark = df.sparkSession
+        path = f"{work_dir(spark, 'clean_listings')}/priced"
+        df.write.parquet(path)
+        df = spark.read.parquet(path)
     df = describe_listings(df, gazetteer, terms)
     df = relative_price_buckets(df, by)
     df = df.filter(F.col("price") > 0)

@@ -59,15 +59,20 @@ def stream_snapshot_history(stream: DataFrame, keywords: DataFrame, gazetteer: D
     Each micro-batch appends its records to a staging area partitioned by
     collection day, then rebuilds every day it touched from all staged records
     of that day (so late records rebuild their own day) and writes those days as
-    new runs of the history table. Staged rows are deduplicated on
-    (source_file, file_pos), so repeated files and replayed batches change nothing.
+    new runs of the history table. Copies of a record (repeated files, replayed
+    batches) collapse in the first-record-per-URL step, so they change nothing.
     """
     staged_root, history_root = f"{root}/staged_by_day", f"{root}/history"
 
     def upkeep(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.select(*RAW_COLUMNS).withColumn(
-            "snapshot_date", F.to_date(parse_iso_timestamp(F.col("timestamp"))))
+            "snapshot_date", F.to_date(parse_iso_timestamp(F.col("timestamp")))).persist()
+        try:
+            rebuild_days(batch.sparkSession, rows)
+        finally:
+            rows.unpersist()
+
+    def rebuild_days(spark: SparkSession, rows: DataFrame) -> None:
         (rows.repartitionByRange("snapshot_date", "source_file", "file_pos").write.mode("append")
          .partitionBy("snapshot_date").parquet(staged_root))
         days = [r[0] for r in rows.select("snapshot_date").distinct().collect()]  # days in this batch
@@ -109,10 +114,16 @@ def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
     staged_root, weekly_root = f"{root}/staged_by_week", f"{root}/weekly"
 
     def upkeep(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         on_time = (batch.where(~late_observation(F.col("observed_at"), F.col("ingested_at"),
                                                  close_after_days))
-                   .withColumn("week_start", F.to_date(F.date_trunc("week", F.col("observed_at")))))
+                   .withColumn("week_start", F.to_date(F.date_trunc("week", F.col("observed_at"))))
+                   .persist())
+        try:
+            rebuild_weeks(batch.sparkSession, on_time)
+        finally:
+            on_time.unpersist()
+
+    def rebuild_weeks(spark: SparkSession, on_time: DataFrame) -> None:
         (on_time.repartitionByRange("week_start", "product_url").write.mode("append")
          .partitionBy("week_start").parquet(staged_root))
         weeks = [r[0] for r in on_time.select("week_start").distinct().collect()]  # weeks in batch
