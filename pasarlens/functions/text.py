@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Any Unicode white space, including tabs and no-break spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white-space character (tabs, no-break spaces, ideographic
+# space, ...), derived from the Unicode tables rather than listed by hand.
+UNICODE_WHITESPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 # White space in the narrow sense used for title keys: space, tab, newline,
 # carriage return and form feed. A no-break space is an ordinary character.
 ASCII_SPACE_CLASS = r"[ \t\n\r\f]"
 
 
 def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(col, F.lit(UNICODE_WHITESPACE))
 
 
 def is_blank(col: Column) -> Column:
