@@ -430,7 +430,7 @@ def refresh_products_enriched(spark: SparkSession, tables_dir: str) -> DataFrame
     return result.published
 
 
-def incremental_refresh(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+def incremental_refresh(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
     """Merge the landed run days in ``runs`` successive runs, then once more (a no-op)."""
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "incremental_refresh")

@@ -15,13 +15,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings this library is designed for: adaptive execution re-plans joins and
-# shuffles from runtime sizes, splits skewed partitions and coalesces small ones.
+# shuffles from runtime sizes, splits skewed partitions and coalesces small
+# ones toward the advisory size, so a generous shuffle partition count can be
+# set once for the largest input. Scan splits of 256 MB keep tasks large
+# enough on big inputs; the RocksDB state store keeps streaming state
+# (emitted URLs) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
