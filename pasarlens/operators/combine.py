@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def combine_scalars(*frames: DataFrame) -> DataFrame:
@@ -29,3 +29,31 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     key = "_scalar_key"
     one = F.broadcast(scalars.withColumn(key, F.lit(0)))
     return df.withColumn(key, F.lit(0)).join(one, key, "left").drop(key)
+
+
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Number all rows 1..n in ``order`` without moving them into one task.
+
+    The rows are range-partitioned and sorted, each row's position inside its
+    partition comes from ``monotonically_increasing_id`` (partition id in the
+    upper bits, position in the lower 33), and a one-row-per-partition count
+    table gives every partition its starting offset. The sorted rows are
+    written once to the shared checkpoint folder so that both passes see the
+    same partitioning.
+    """
+    from pasarlens.session import work_dir
+
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'global_rank')}/sorted"
+    (df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+     .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+     .withColumn("_idx", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)))
+     .drop("_pos").write.parquet(path))
+    sorted_rows = spark.read.parquet(path)
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition of the sort: a small, bounded table.
+    offsets = counts.select("_part", (F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
+    return (sorted_rows.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("int"))
+            .drop("_part", "_idx", "_off"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pasarlens.functions.bands import band_order, price_range
 from pasarlens.functions.text import is_blank, title_key
-from pasarlens.operators.combine import attach_scalars
+from pasarlens.operators.combine import attach_scalars, global_rank
 from pasarlens.operators.market import QUADRANTS_BY_PRICE, quadrant
 
 
@@ -65,7 +65,10 @@ def _demand_vs_shops(g: DataFrame, partition: list[str], label: str) -> DataFram
         j = attach_scalars(g, med)
     kept = j.filter((F.col("units") >= F.col("_mu")) & (F.col("shops") <= F.col("_ms")))
     kept = kept.withColumn("units_per_shop", F.when(F.col("shops") != 0, F.col("units") / F.col("shops")))
-    w = Window.partitionBy(*partition).orderBy(F.desc_nulls_last("units_per_shop"), F.asc(label))
+    order = [F.desc_nulls_last("units_per_shop"), F.asc(label)]
+    if not partition:
+        return global_rank(kept.drop("_mu", "_ms"), order)
+    w = Window.partitionBy(*partition).orderBy(*order)
     return kept.withColumn("rank", F.row_number().over(w)).drop("_mu", "_ms")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pasarlens.functions.bands import fixed_price_bucket
+from pasarlens.operators.combine import global_rank
 from pasarlens.operators.market import top_products
 
 
@@ -27,9 +28,7 @@ def geographic_summary(products: DataFrame) -> DataFrame:
     g = products.groupBy("shop_location").agg(
         F.count(F.lit(1)).alias("listing_count"), F.countDistinct("shop_name").alias("shop_count"),
         F.sum("sold_count").alias("total_sold"), F.avg("price").alias("avg_price"))
-    # One row per location: the ranking window runs over the aggregated table.
-    return g.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("listing_count"), F.asc_nulls_last("shop_location"))))
+    return global_rank(g, [F.desc("listing_count"), F.asc_nulls_last("shop_location")])
 
 
 def demand_cube(products: DataFrame) -> DataFrame:
