@@ -103,42 +103,69 @@ def late_observation(observed_at, ingested_at, close_after_days: int = 2):
 
 def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
                          available_now: bool = True, close_after_days: int = 2):
-    """Weekly units per subcategory from the observation stream; late rows dropped.
-
-    A row is late when it arrives after its week closed, a property of the row
-    itself, so the result does not depend on how the stream is split. Open weeks
-    are rebuilt from their staged observations whenever a batch touches them and
-    written as new runs of the weekly table; a closed week receives no more rows,
-    so its last run is final and its staged rows can be aged out.
+    """Weekly units per subcategory from the observation stream; each week emitted once.
+
+    The stream arrives in ``ingested_at`` order, which is the job's clock. A
+    week closes ``close_after_days`` after its end; a row arriving after its
+    week closed is late and dropped, a property of the row itself. Each batch
+    stages its on-time rows by week, advances the clock (the latest arrival
+    seen) and, for every week the clock has now closed and that is not yet in
+    the sink, computes the week from its staged rows and appends it. The sink
+    itself records which weeks were emitted, so a replayed batch emits nothing
+    twice, and the staged rows of open weeks are the only state kept.
     """
-    staged_root, weekly_root = f"{root}/staged_by_week", f"{root}/weekly"
+    staged_root, weekly_root, clock_root = (f"{root}/staged_by_week", f"{root}/weekly",
+                                            f"{root}/clock")
+    close_after = F.expr(f"INTERVAL {7 + close_after_days} DAYS")
 
     def upkeep(batch: DataFrame, batch_id: int) -> None:
-        on_time = (batch.where(~late_observation(F.col("observed_at"), F.col("ingested_at"),
-                                                 close_after_days))
-                   .withColumn("week_start", F.to_date(F.date_trunc("week", F.col("observed_at"))))
-                   .persist())
+        rows = batch.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("observed_at")))) \
+            .persist()
         try:
-            rebuild_weeks(batch.sparkSession, on_time)
+            emit_closed_weeks(batch.sparkSession, rows, batch_id)
         finally:
-            on_time.unpersist()
+            rows.unpersist()
 
-    def rebuild_weeks(spark: SparkSession, on_time: DataFrame) -> None:
+    def emit_closed_weeks(spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        on_time = rows.where(~late_observation(F.col("observed_at"), F.col("ingested_at"),
+                                               close_after_days))
         (on_time.repartitionByRange("week_start", "product_url").write.mode("append")
          .partitionBy("week_start").parquet(staged_root))
-        weeks = [r[0] for r in on_time.select("week_start").distinct().collect()]  # weeks in batch
-        if not weeks:
+        latest = rows.agg(F.max("ingested_at")).first()[0]
+        if latest is not None:
+            spark.createDataFrame([(batch_id, latest)], "batch_id bigint, clock timestamp_ntz") \
+                .write.mode("append").parquet(clock_root)
+        clock = _read_or_none(spark, clock_root)
+        staged = _read_or_none(spark, staged_root)
+        if clock is None or staged is None:
+            return
+        now = clock.agg(F.max("clock")).first()[0]
+        weeks = staged.select("week_start").distinct()  # one row per week
+        emitted = _read_or_none(spark, weekly_root)
+        if emitted is not None:
+            weeks = weeks.join(emitted.select("week_start").distinct(), "week_start", "left_anti")
+        closing = [r[0] for r in weeks.where(
+            F.col("week_start").cast("timestamp_ntz") + close_after < F.lit(now)).collect()]
+        if not closing:
             return
-        staged = spark.read.parquet(staged_root).where(F.col("week_start").isin(weeks))
-        weekly = (period_demand(staged, ("week",))
+        closed = staged.where(F.col("week_start").isin(closing))
+        weekly = (period_demand(closed, ("week",))
                   .select(F.col("period_start").alias("week_start"), "subcategory", "units", "listings"))
-        append_day_runs(weekly, weekly_root, "week_start", cluster_by=["week_start"])
+        weekly.repartition("week_start").write.mode("append").partitionBy("week_start").parquet(weekly_root)
 
     writer = stream.writeStream.foreachBatch(upkeep).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_weekly(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly demand table kept by ``stream_weekly_demand``."""
-    return read_latest_day_runs(spark, f"{root}/weekly", "week_start").select(
-        "week_start", "subcategory", "units", "listings")
+    """The closed weeks emitted by ``stream_weekly_demand``."""
+    return spark.read.parquet(f"{root}/weekly").select("week_start", "subcategory", "units", "listings")
