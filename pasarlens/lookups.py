@@ -26,7 +26,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def collect_bounded(df: DataFrame, limit: int = VOCABULARY_LIMIT) -> list:
-    """Collect a small lookup to the driver, refusing one above ``limit`` rows."""
+    """Collect a small lookup to the Spark driver, refusing one above ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"lookup has more than {limit} rows; refusing to collect it")

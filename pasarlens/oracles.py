@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, for tests.
 
 Each statement lives in a ``.sql`` file beside the job's code and reads the
 tables as views named after them.

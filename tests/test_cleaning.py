@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-import reference_cleaning as ref
+import restated_cleaning as ref
 from pasarlens import jobs
 from pasarlens.operators import cleaning
 from pasarlens.operators.market import dashboard_summary

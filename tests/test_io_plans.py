@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-import reference_cleaning as ref
+import restated_cleaning as ref
 from pasarlens import jobs
 from pasarlens.plans import refresh
 from pasarlens.schemas import PRODUCT_COLUMNS

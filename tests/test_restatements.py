@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-import reference_cleaning as ref
+import restated_cleaning as ref
 from pasarlens import jobs
 from pasarlens.sources.tables import Tables
 
