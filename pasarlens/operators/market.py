@@ -176,15 +176,33 @@ def price_quadrants(products: DataFrame, k: int = 200) -> DataFrame:
 
 
 def threshold_quadrants(products: DataFrame, daily_units: float = 10.0, rating: float = 4.5,
-                        price: int = 50_000) -> DataFrame:
-    """Quadrants for every listing from fixed cuts instead of medians."""
+                        price: int = 50_000, percentile: float | None = None) -> DataFrame:
+    """Quadrants for every listing from fixed cuts instead of medians.
+
+    With ``percentile`` (for example 0.75) the three cuts are instead that
+    approximate percentile of daily demand, rating (rated listings only) and
+    price over all listings, computed in one aggregation and broadcast as one
+    row.
+    """
+    from pasarlens.operators.combine import attach_scalars
+
     demand = F.col("sold_count") / 30.0
-    high_d = demand >= daily_units
-    return products.select(
-        "product_url", demand.alias("demand"),
-        F.when(F.col("rating") != 0, quadrant(high_d, F.col("rating") >= rating,
+    base = products.select("product_url", "rating", "price", demand.alias("demand"))
+    if percentile is None:
+        cut_d, cut_r, cut_p = F.lit(daily_units), F.lit(rating), F.lit(price)
+    else:
+        cuts = products.agg(
+            F.percentile_approx(demand, percentile).alias("_cut_d"),
+            F.percentile_approx(F.when(F.col("rating") != 0, F.col("rating")), percentile).alias("_cut_r"),
+            F.percentile_approx("price", percentile).alias("_cut_p"))
+        base = attach_scalars(base, cuts)
+        cut_d, cut_r, cut_p = F.col("_cut_d"), F.col("_cut_r"), F.col("_cut_p")
+    high_d = F.col("demand") >= cut_d
+    return base.select(
+        "product_url", "demand",
+        F.when(F.col("rating") != 0, quadrant(high_d, F.col("rating") >= cut_r,
                                               QUADRANTS_BY_RATING)).alias("rating_quadrant"),
-        quadrant(high_d, F.col("price") >= price, QUADRANTS_BY_PRICE).alias("price_quadrant"))
+        quadrant(high_d, F.col("price") >= cut_p, QUADRANTS_BY_PRICE).alias("price_quadrant"))
 
 
 def search_listings(products: DataFrame, text: str, start_date: str | None = None,

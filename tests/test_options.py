@@ -39,3 +39,14 @@ def test_conform_and_union(spark):
     out = conform_schema(both, PRODUCTS_SCHEMA)
     assert out.columns == PRODUCTS_SCHEMA.fieldNames()
     assert dict(out.dtypes)["price"] == "bigint"
+
+
+def test_percentile_threshold_quadrants(spark, small_dir):
+    from pasarlens.operators.market import threshold_quadrants
+    from pasarlens.sources.tables import Tables
+
+    products = Tables(spark, small_dir).products
+    out = threshold_quadrants(products, percentile=0.5)
+    assert out.count() == products.count()
+    counts = {r[0]: r[1] for r in out.groupBy("price_quadrant").count().collect()}
+    assert set(counts) <= {"High Value", "Budget Volume", "Expensive Niche", "Avoid"} and len(counts) >= 2
