@@ -53,10 +53,10 @@ def title_key(col: Column, replace_all: bool = False) -> Column:
     """
     if replace_all:
         s = F.regexp_replace(col, r"\*\*" + ASCII_SPACE_CLASS + "*", "")
-        s = F.regexp_replace(s, r"\[[^\n]*?\]", " ")
+        s = F.regexp_replace(s, r"\[[\s\S]*?\]", " ")
         s = F.regexp_replace(s, ASCII_SPACE_CLASS + "+", " ")
         return F.lower(F.trim(s))
     s = first_match_replace(col, r"\*\*" + ASCII_SPACE_CLASS + "*", "")
-    s = first_match_replace(s, ASCII_SPACE_CLASS + r"*\[[^\n]*?\]" + ASCII_SPACE_CLASS + "*", "")
+    s = first_match_replace(s, ASCII_SPACE_CLASS + r"*\[[\s\S]*?\]" + ASCII_SPACE_CLASS + "*", "")
     s = first_match_replace(s, ASCII_SPACE_CLASS + "+", " ")
     return F.lower(F.trim(s))

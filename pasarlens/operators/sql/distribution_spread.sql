@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT lower(trim(regexp_replace(regexp_replace(regexp_replace(product_name, '\*\*[ \t\n\r\f]*', ''),
-         '[ \t\n\r\f]*\[[^\n]*?\][ \t\n\r\f]*', ''), '[ \t\n\r\f]+', ' '), ' ')) AS title_key,
+         '[ \t\n\r\f]*\[[\s\S]*?\][ \t\n\r\f]*', ''), '[ \t\n\r\f]+', ' '), ' ')) AS title_key,
          regexp_replace(shop_location, '^\s+|\s+$', '', 'g') AS city,
          CAST(date_trunc('week', observed_at) AS DATE) AS week_start
   FROM listing_observations),

@@ -1,6 +1,6 @@
 WITH k AS (
   SELECT lower(trim(regexp_replace(regexp_replace(regexp_replace(product_name, '\*\*[ \t\n\r\f]*', ''),
-         '[ \t\n\r\f]*\[[^\n]*?\][ \t\n\r\f]*', ''), '[ \t\n\r\f]+', ' '), ' ')) AS title_key,
+         '[ \t\n\r\f]*\[[\s\S]*?\][ \t\n\r\f]*', ''), '[ \t\n\r\f]+', ' '), ' ')) AS title_key,
          shop_city, sold_count
   FROM products),
 c AS (SELECT title_key, shop_city, sum(sold_count) AS cu FROM k

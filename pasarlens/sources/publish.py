@@ -35,6 +35,12 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, root, PRODUCTS_SCHEMA).select(*PRODUCT_COLUMNS)
 
 
+def read_version(spark: SparkSession, version: str) -> DataFrame:
+    """One published products version (a folder written by ``publish_products``)."""
+    return (spark.read.option("basePath", version).schema(PRODUCTS_SCHEMA).parquet(version)
+            .select(*PRODUCT_COLUMNS))
+
+
 def load_products(spark: SparkSession, path: str, view: str = "products",
                   register: bool = True) -> DataFrame:
     """Open a products table for queries, with ``estimated_revenue``.
