@@ -16,16 +16,13 @@ from pyspark.sql import SparkSession
 
 # Settings this library is designed for: adaptive execution re-plans joins and
 # shuffles from runtime sizes, splits skewed partitions and coalesces small
-# ones toward the advisory size, so a generous shuffle partition count can be
-# set once for the largest input. Scan splits of 256 MB keep tasks large
-# enough on big inputs; the RocksDB state store keeps streaming state
+# ones, so a generous shuffle partition count can be set once for the largest
+# input (see ``scale_conf``). The RocksDB state store keeps streaming state
 # (emitted URLs) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.streaming.stateStore.providerClass":
@@ -33,6 +30,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Sizing for a given input volume (for example 100 TB of landed records).
+
+    Scan splits and shuffle partitions aim at about 256 MB each, so a task's
+    share fits comfortably in executor memory; the initial shuffle partition
+    count covers the whole input and adaptive execution coalesces it down for
+    the smaller downstream stages and splits skewed ones.
+    """
+    partitions = max(200, min(200_000, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "pasarlens",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
