@@ -102,3 +102,18 @@ def test_latest_interest_skips_failed_keyword_fetches(spark):
     got = {r["keyword"]: (r["fetch_id"], r["interest"], r["fresh"])
            for r in latest_interest(fetches, "2026-07-05T00:00:00").collect()}
     assert got == {"kopi": (1, 5, False), "teh": (2, 9, True)}
+
+
+def test_daily_landing_reads_back_as_json_arrays(spark, small_dir):
+    from pasarlens.sources.landing import read_listing_json
+    from pasarlens.sources.search import collect_listings, write_daily_landing
+
+    t = Tables(spark, small_dir)
+    records = collect_listings(t.search_results, t.search_keywords, t.gazetteer)
+    folder = f"{work_dir(spark, 'test_landing')}/landing"
+    write_daily_landing(records, folder)
+    back = read_listing_json(spark, folder)
+    assert back.count() == records.count()
+    assert back.select("source_file").distinct().count() == \
+        records.select(F.substring("timestamp", 1, 10)).distinct().count()
+    assert bag(back.select("product_url", "_keyword")) == bag(records.select("product_url", "_keyword"))
