@@ -16,6 +16,7 @@ from pasarlens.operators.cleaning import clean_listings, url_group
 from pasarlens.operators.temporal import period_demand
 from pasarlens.functions.parsing import parse_iso_timestamp
 from pasarlens.schemas import RAW_COLUMNS
+from pasarlens.sources.landing import parse_landed_files
 from pasarlens.sources.versioned import append_day_runs, read_latest_day_runs
 
 
@@ -28,6 +29,21 @@ def read_file_stream(spark: SparkSession, folder: str, schema: StructType, fmt:
     return reader.load(folder)
 
 
+def read_json_landing_stream(spark: SparkSession, folder: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw listing rows from JSON files landing anywhere under ``folder``.
+
+    Each new file is read whole and parsed as the batch reader does, so
+    ``source_file`` and ``file_pos`` keep the ingest order.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("recursiveFileLookup", "true").option("latestFirst", "false"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(folder).select(F.col("value"), F.col("_metadata.file_path").alias("path"))
+    return parse_landed_files(files, folder)
+
+
 def _run(writer, available_now: bool):
     trigger = writer.trigger(availableNow=True) if available_now else writer
     query = trigger.start()

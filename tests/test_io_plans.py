@@ -117,3 +117,23 @@ def test_daily_landing_reads_back_as_json_arrays(spark, small_dir):
     assert back.select("source_file").distinct().count() == \
         records.select(F.substring("timestamp", 1, 10)).distinct().count()
     assert bag(back.select("product_url", "_keyword")) == bag(records.select("product_url", "_keyword"))
+
+
+def test_new_listing_stream_over_landed_json(spark, small_dir):
+    from pasarlens.sources.search import collect_listings, write_daily_landing
+    from pasarlens.streaming.feeds import read_json_landing_stream, stream_new_listings
+
+    t = Tables(spark, small_dir)
+    records = collect_listings(t.search_results, t.search_keywords, t.gazetteer)
+    root = work_dir(spark, "test_json_stream")
+    days = sorted(r[0] for r in records.select(F.substring("timestamp", 1, 10)).distinct().collect())
+    half = days[len(days) // 2]
+    early = records.where(F.substring("timestamp", 1, 10) < half)
+    late = records.where(F.substring("timestamp", 1, 10) >= half)
+    for i, part in enumerate([early, late]):
+        write_daily_landing(part, f"{root}/landing/wave={i}")
+        stream = read_json_landing_stream(spark, f"{root}/landing", max_files_per_trigger=5)
+        stream_new_listings(stream, f"{root}/sink", f"{root}/checkpoint")
+    got = [r[0] for r in spark.read.parquet(f"{root}/sink").select("product_url").collect()]
+    want = {r[0] for r in records.where(F.col("product_url") != "").select("product_url").collect()}
+    assert len(got) == len(set(got)) and set(got) == want
