@@ -171,6 +171,9 @@ def relative_price_buckets(df: DataFrame, by: Sequence[str] = (),
         # One row per subcategory, and subcategories come from the bounded
         # keyword map plus one default: safe to broadcast without counting.
         medians = F.broadcast(medians)
+    else:
+        # One row per (group, subcategory), for example per collection day.
+        medians = broadcast_if_small(medians)
     joined = (df.join(medians, _null_safe_on(df, medians, keys), "left")
               .select(df["*"], medians["median_price"]))
     m = F.col("median_price")

@@ -2,7 +2,9 @@
 
 Medians here are exact (``median`` aggregates value counts partially on every
 partition). They are computed per group with ``groupBy`` and joined back, never
-with a window over listing-sized partitions.
+with a window over listing-sized partitions. Per-subcategory tables are
+broadcast: curated subcategories come from the bounded keyword map (plus one
+default), so such a table has a handful of rows by construction.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pasarlens.operators.cleaning import (assign_subcategory, filter_region, first_per_group,
                                           url_group)
+from pasarlens.lookups import broadcast_if_small
 from pasarlens.schemas import COLLECTED_COLUMNS
 from pasarlens.sources.landing import record_json, write_json_array_files
 
@@ -85,7 +86,7 @@ def cap_collection(results: DataFrame, keywords: DataFrame, gazetteer: DataFrame
     Spark limits on each partition before shuffling.
     """
     per_keyword = max(target // 11, 100) + 50
-    order = F.broadcast(keyword_order(keywords))
+    order = broadcast_if_small(keyword_order(keywords))
     flat = flatten_search_results(results).join(order, "keyword")
     w = Window.partitionBy("keyword").orderBy("collected_at", "position")
     capped = flat.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= per_keyword)
