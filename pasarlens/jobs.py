@@ -38,23 +38,27 @@ def _titles(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- cleaning
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated products from the landed records: one row per product URL, 19 columns."""
     t = Tables(spark, tables_dir)
     return cleaning.clean_listings(t.raw_listings, t.search_keywords, t.gazetteer, t.spec_terms)
 
 
 def normalize_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-rupiah price of every landed record, next to the raw JSON value."""
     raw = _distinct_records(Tables(spark, tables_dir).raw_listings, "price")
     return raw.select("source_file", "file_pos", F.col("price").alias("price_raw"),
                       normalize_price(F.col("price")).alias("price"))
 
 
 def normalize_sold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold of every landed record, next to the raw JSON value."""
     raw = _distinct_records(Tables(spark, tables_dir).raw_listings, "sold_count")
     return raw.select("source_file", "file_pos", F.col("sold_count").alias("sold_raw"),
                       normalize_sold_count(F.col("sold_count")).alias("sold_count"))
 
 
 def extract_flavors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flavor of every distinct title: the first vocabulary term found, by priority."""
     t = Tables(spark, tables_dir)
     terms = vocabulary(t.spec_terms, "flavor")
     return _titles(t.raw_listings).select(
@@ -62,11 +66,13 @@ def extract_flavors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack size of every distinct title, from its first size mention."""
     titles = _titles(Tables(spark, tables_dir).raw_listings)
     return titles.select("product_name", extract_weight(F.col("product_name")).alias("weight"))
 
 
 def extract_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size or packaging variant of every distinct title, by vocabulary priority."""
     t = Tables(spark, tables_dir)
     terms = vocabulary(t.spec_terms, "variant")
     return _titles(t.raw_listings).select(
@@ -74,6 +80,7 @@ def extract_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean city and province of every distinct raw seller location."""
     t = Tables(spark, tables_dir)
     locations = t.raw_listings.select("shop_location").distinct()
     return cleaning.resolve_provinces(locations, t.gazetteer).select(
@@ -81,6 +88,7 @@ def resolve_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relative_price_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """cheap / mid / expensive of every de-duplicated listing relative to its subcategory median."""
     t = Tables(spark, tables_dir)
     priced = cleaning.prepare_priced(t.raw_listings, t.search_keywords)
     return cleaning.relative_price_buckets(priced).select(
@@ -89,15 +97,18 @@ def relative_price_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first landed record of every product URL, in ingest order."""
     return cleaning.dedup_listings(Tables(spark, tables_dir).raw_listings)
 
 
 def filter_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records whose seller location names a covered place or province."""
     t = Tables(spark, tables_dir)
     return cleaning.filter_region(t.raw_listings, t.gazetteer)
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated history: one row per listing and collection day, each day cleaned on its own."""
     t = Tables(spark, tables_dir)
     return refresh.snapshot_history(t.raw_listings, t.search_keywords, t.gazetteer, t.spec_terms)
 
@@ -105,31 +116,38 @@ def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- dashboard
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline: listings, shops, locations, best subcategory and band, sample verdict."""
     return market.dashboard_summary(Tables(spark, tables_dir).products)
 
 
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market size: listings, distinct shops, distinct seller locations."""
     return market.market_overview(Tables(spark, tables_dir).products)
 
 
 def approx_market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market size with sketch-based distinct counts, for very large inputs."""
     return market.approx_market_overview(Tables(spark, tables_dir).products)
 
 
 def subcategory_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and listings per subcategory, ranked by demand."""
     return market.subcategory_demand(Tables(spark, tables_dir).products)
 
 
 def price_range_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, listings and lowest price per fixed price band."""
     return market.price_range_demand(Tables(spark, tables_dir).products)
 
 
 def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen seller locations with most listings."""
     return market.top_cities(Tables(spark, tables_dir).products)
 
 
 def filter_market(spark: SparkSession, tables_dir: str, subcategories: str = DASHBOARD_SUBCATEGORIES,
                   provinces: str = DASHBOARD_PROVINCES, cities: str = DASHBOARD_CITIES) -> DataFrame:
+    """Listings under the dashboard's subcategory, province and city choices."""
     t = Tables(spark, tables_dir)
     return geo.filter_market(t.products, t.gazetteer, subcategories, provinces, cities)
 
@@ -138,71 +156,86 @@ def filtered_dashboard(spark: SparkSession, tables_dir: str,
                        subcategories: str = DASHBOARD_SUBCATEGORIES,
                        provinces: str = DASHBOARD_PROVINCES,
                        cities: str = DASHBOARD_CITIES) -> DataFrame:
+    """The dashboard headline over the listings the filters keep."""
     return market.dashboard_summary(
         filter_market(spark, tables_dir, subcategories, provinces, cities))
 
 
 def filter_provinces(spark: SparkSession, tables_dir: str,
                      provinces: tuple[str, ...] = ("Pasundan Kulon", "Medanjaya")) -> DataFrame:
+    """Listings located in the cities of chosen provinces (unknown names act as cities)."""
     t = Tables(spark, tables_dir)
     return geo.filter_provinces(t.products, t.gazetteer, list(provinces)).select(
         "product_url", "shop_location")
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filter choices: subcategories, and per province its cities present in the data."""
     t = Tables(spark, tables_dir)
     return geo.filter_options(t.products, t.gazetteer)
 
 
 def city_options(spark: SparkSession, tables_dir: str,
                  provinces: tuple[str, ...] = ("Batavia Raya", "Banten Lor")) -> DataFrame:
+    """City choices for chosen provinces."""
     t = Tables(spark, tables_dir)
     return geo.city_options(t.products, t.gazetteer, list(provinces))
 
 
 def search_listings(spark: SparkSession, tables_dir: str, text: str = "KEJU",
                     start_date: str = "2026-07-01", end_date: str = "2026-07-31") -> DataFrame:
+    """Case-insensitive title search within a collection-date range."""
     return market.search_listings(Tables(spark, tables_dir).products, text, start_date, end_date)
 
 
 def store_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand against shop count per normalized title: the 200 best-selling rated groups."""
     return market.store_distribution(Tables(spark, tables_dir).products)
 
 
 def spec_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flavor and pack-size combinations that sell, per subcategory."""
     return market.spec_signals(Tables(spark, tables_dir).products)
 
 
 def top_rated_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 best-selling rated listings with daily sales, for the demand-rating chart."""
     return market.top_rated_demand(Tables(spark, tables_dir).products)
 
 
 def rating_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand-by-rating quadrants of the top rated listings, split at their medians."""
     return market.rating_quadrants(Tables(spark, tables_dir).products)
 
 
 def top_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 listings with the highest estimated revenue."""
     return market.top_revenue(Tables(spark, tables_dir).products)
 
 
 def price_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand-by-price quadrants of the top revenue listings, split at their medians."""
     return market.price_quadrants(Tables(spark, tables_dir).products)
 
 
 def threshold_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quadrants of every listing from fixed cuts."""
     return market.threshold_quadrants(Tables(spark, tables_dir).products)
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty listings with most monthly units."""
     return market.top_products(Tables(spark, tables_dir).products)
 
 
 def province_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and units per province for the map, with loose place matching."""
     t = Tables(spark, tables_dir)
     return geo.province_rollup(t.products, t.gazetteer)
 
 
 def city_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city totals with coordinates, for a heat map."""
     t = Tables(spark, tables_dir)
     return geo.city_points(t.products, t.gazetteer)
 
@@ -210,10 +243,12 @@ def city_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- quality
 
 def validate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight data-quality checks over the curated listings, in one pass."""
     return quality.validate_listings(Tables(spark, tables_dir).products)
 
 
 def validation_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overall validation verdict naming the failed checks."""
     return quality.validation_verdict(Tables(spark, tables_dir).products)
 
 
@@ -227,33 +262,40 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spec_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many listings have a flavor, a weight and a variant."""
     return quality.spec_coverage(Tables(spark, tables_dir).products)
 
 
 def province_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per province, unmapped ones together."""
     return quality.province_coverage(Tables(spark, tables_dir).products)
 
 
 def collection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected records per subcategory and the ten most frequent locations."""
     t = Tables(spark, tables_dir)
     return quality.collection_summary(t.raw_listings, t.search_keywords)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, mean price and rating, units per subcategory and in total."""
     return quality.run_summary(Tables(spark, tables_dir).products)
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile of the curated listings for question answering."""
     return quality.dataset_profile(Tables(spark, tables_dir).products)
 
 
 # ------------------------------------------------------------- enrichment
 
 def decode_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved model replies decoded into one spec row per title."""
     return enrichment.decode_model_replies(Tables(spark, tables_dir).model_replies)
 
 
 def fill_missing_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank flavor, weight and variant filled from decoded replies, never overwriting."""
     t = Tables(spark, tables_dir)
     decoded = enrichment.decode_model_replies(t.model_replies)
     return enrichment.fill_missing_specs(t.products, decoded).select(
@@ -263,80 +305,99 @@ def fill_missing_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- opportunity
 
 def best_price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, listings and rank of every price band within each subcategory."""
     return opportunity.best_price_points(Tables(spark, tables_dir).products)
 
 
 def price_volume_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand-by-price segments at subcategory medians with revenue shares."""
     return opportunity.price_volume_segments(Tables(spark, tables_dir).products)
 
 
 def geo_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated each product's sales are across cities."""
     return opportunity.geo_concentration(Tables(spark, tables_dir).products)
 
 
 def underserved_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities with high demand but few shops."""
     return opportunity.underserved_cities(Tables(spark, tables_dir).products)
 
 
 def regional_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level of each city within each subcategory."""
     return opportunity.regional_price_index(Tables(spark, tables_dir).products)
 
 
 def attribute_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of units with price, rating and review count per subcategory."""
     return opportunity.attribute_correlations(Tables(spark, tables_dir).products)
 
 
 def market_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flavors with strong demand but few shops in their subcategory."""
     return opportunity.market_gaps(Tables(spark, tables_dir).products)
 
 
 def top_spec_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling flavor, weight and variant per subcategory."""
     return opportunity.top_spec_values(Tables(spark, tables_dir).products)
 
 
 def entry_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spec and price band with most units per shop, per subcategory."""
     return opportunity.entry_specs(Tables(spark, tables_dir).products)
 
 
 def shop_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each subcategory's demand the best-selling sellers hold."""
     return opportunity.shop_concentration(Tables(spark, tables_dir).products)
 
 
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observed price change of a listing."""
     return temporal.price_changes(Tables(spark, tables_dir).listing_observations)
 
 
 def weekly_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings observed for the first time, per week and subcategory."""
     return temporal.weekly_entries(Tables(spark, tables_dir).listing_observations)
 
 
 # ------------------------------------------------------------- views
 
 def subcategory_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-subcategory view: listings, units, mean price and rating."""
     return views.subcategory_summary(Tables(spark, tables_dir).products)
 
 
 def geographic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-location view: listings, shops, units and mean price."""
     return views.geographic_summary(Tables(spark, tables_dir).products)
 
 
 def demand_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units over all groupings of subcategory, location and price bucket."""
     return views.demand_cube(Tables(spark, tables_dir).products)
 
 
 def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue over all groupings of subcategory and price bucket."""
     return views.revenue_cube(Tables(spark, tables_dir).products)
 
 
 def fixed_price_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """cheap / mid / expensive by fixed rupiah cuts."""
     return views.fixed_price_buckets(Tables(spark, tables_dir).products)
 
 
 def approx_price_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median price per subcategory, for very large inputs."""
     return views.approx_price_medians(Tables(spark, tables_dir).products)
 
 
 def sql_over_products(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_SQL) -> DataFrame:
+    """Caller SQL over the products view and its companion views."""
     products = Tables(spark, tables_dir).products
     return views.sql_over_products(spark, products, sql)
 
@@ -344,26 +405,32 @@ def sql_over_products(spark: SparkSession, tables_dir: str, sql: str = SAMPLE_SQ
 # ------------------------------------------------------------- temporal
 
 def period_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per subcategory by day, week and month from last observations."""
     return temporal.period_demand(Tables(spark, tables_dir).listing_observations)
 
 
 def product_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each listing's units."""
     return temporal.product_growth(Tables(spark, tables_dir).listing_observations)
 
 
 def demand_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly demand growth per subcategory, labelled."""
     return temporal.demand_momentum(Tables(spark, tables_dir).listing_observations)
 
 
 def distribution_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly reached cities per product and week, with the running total."""
     return temporal.distribution_spread(Tables(spark, tables_dir).listing_observations)
 
 
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily units split into weekly trend, weekday effect and remainder."""
     return temporal.seasonal_decomposition(Tables(spark, tables_dir).listing_observations)
 
 
 def traction_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten listings gaining and the ten losing units fastest."""
     return temporal.traction_movers(Tables(spark, tables_dir).listing_observations)
 
 
@@ -378,44 +445,52 @@ def collect_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cap_collection(spark: SparkSession, tables_dir: str, target: int = 1000) -> DataFrame:
+    """A capped regional collection with a fixed share per keyword."""
     t = Tables(spark, tables_dir)
     return search.cap_collection(t.search_results, t.search_keywords, t.gazetteer, target)
 
 
 def interest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search-interest fetches as (fetch, keyword, date, interest) points."""
     return interest.interest_series(Tables(spark, tables_dir).interest_fetches)
 
 
 def latest_interest(spark: SparkSession, tables_dir: str,
                     as_of: str = "2026-07-05T00:00:00") -> DataFrame:
+    """The newest usable search-interest series per keyword, with freshness."""
     return interest.latest_interest(Tables(spark, tables_dir).interest_fetches, as_of)
 
 
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records staged per run day (a rerun of a day supersedes it), read back."""
     root = f"{work_dir(spark, 'stage_snapshots')}/staged"
     refresh.stage_snapshots(Tables(spark, tables_dir).raw_listings, root)
     return refresh.read_staged(spark, root)
 
 
 def csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products table exported as CSV and read back with its schema."""
     folder = f"{work_dir(spark, 'csv_round_trip')}/products_csv"
     publish.write_products_csv(Tables(spark, tables_dir).products, folder)
     return publish.read_products_csv(spark, folder)
 
 
 def publish_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products table published as a new version, read back."""
     root = f"{work_dir(spark, 'publish_products')}/products"
     publish.publish_products(Tables(spark, tables_dir).products, root)
     return publish.read_published(spark, root)
 
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products table opened for queries with estimated revenue."""
     return publish.load_products(spark, f"{tables_dir.rstrip('/')}/products.parquet")
 
 
 # ------------------------------------------------------------- batch plans
 
 def refresh_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily batch: stage, clean, publish, validate and summarize."""
     t = Tables(spark, tables_dir)
     result = refresh.refresh_products(spark, t.raw_listings, t.search_keywords, t.gazetteer,
                                       t.spec_terms, work_dir(spark, "refresh_products"))
@@ -423,6 +498,7 @@ def refresh_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_products_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily batch with specs filled from saved model replies."""
     t = Tables(spark, tables_dir)
     result = refresh.refresh_products(spark, t.raw_listings, t.search_keywords, t.gazetteer,
                                       t.spec_terms, work_dir(spark, "refresh_products_enriched"),
