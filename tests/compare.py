@@ -17,11 +17,9 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -51,6 +49,30 @@ def multiset(cols, rows, order):
     return Counter(tuple(norm(r[i]) for i in idx) for r in rows)
 
 
+def _coarse(v):
+    """Sort key: floats coarsened so that rows equal up to float noise sort together."""
+    if isinstance(v, float):
+        return (1, float(f"{v:.5g}"))
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    return (0, "") if v is None else (3, str(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def tolerant_equal(a: Counter, b: Counter) -> bool:
+    """Multisets equal up to float rounding (relative 1e-9)."""
+    left = sorted(a.elements(), key=lambda r: tuple(_coarse(x) for x in r))
+    right = sorted(b.elements(), key=lambda r: tuple(_coarse(x) for x in r))
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))
+
+
 def compare(spark_df, tables_dir: str, sql: str):
     """Return (matches, message) comparing a Spark frame with a DuckDB query."""
     got_cols = spark_df.columns
@@ -60,7 +82,7 @@ def compare(spark_df, tables_dir: str, sql: str):
         return False, f"columns differ: {got_cols} vs {exp_cols}"
     order = sorted(got_cols)
     a, b = multiset(got_cols, got, order), multiset(exp_cols, exp, order)
-    if a == b:
+    if a == b or tolerant_equal(a, b):
         return True, f"{len(got)} rows"
     only_spark = list((a - b).elements())[:3]
     only_duck = list((b - a).elements())[:3]
