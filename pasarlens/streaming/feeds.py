@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from pasarlens.operators.cleaning import clean_listings, url_group
+from pasarlens.operators.combine import attach_scalars
 from pasarlens.operators.temporal import period_demand
 from pasarlens.functions.parsing import parse_iso_timestamp
 from pasarlens.schemas import RAW_COLUMNS
@@ -155,13 +156,15 @@ def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
         staged = _read_or_none(spark, staged_root)
         if clock is None or staged is None:
             return
-        now = clock.agg(F.max("clock")).first()[0]
         weeks = staged.select("week_start").distinct()  # one row per week
         emitted = _read_or_none(spark, weekly_root)
         if emitted is not None:
             weeks = weeks.join(emitted.select("week_start").distinct(), "week_start", "left_anti")
-        closing = [r[0] for r in weeks.where(
-            F.col("week_start").cast("timestamp_ntz") + close_after < F.lit(now)).collect()]
+        # The clock stays a TIMESTAMP_NTZ inside Spark (no session time zone involved).
+        now = clock.agg(F.max("clock").alias("_now"))
+        closing = [r[0] for r in attach_scalars(weeks, now).where(
+            F.col("week_start").cast("timestamp_ntz") + close_after < F.col("_now"))
+            .select("week_start").collect()]
         if not closing:
             return
         closed = staged.where(F.col("week_start").isin(closing))
