@@ -98,8 +98,10 @@ def stream_snapshot_history(stream: DataFrame, keywords: DataFrame, gazetteer: D
             return
         # Replayed or repeated records collapse in the first-row-per-URL step.
         staged = spark.read.parquet(staged_root).where(F.col("snapshot_date").isin(days))
+        # The lineage is short (staged files of the touched days), so the rebuild
+        # recomputes rather than writing an intermediate copy every batch.
         rebuilt = clean_listings(staged.select("snapshot_date", *RAW_COLUMNS), keywords, gazetteer,
-                                 terms, by=["snapshot_date"])
+                                 terms, by=["snapshot_date"], materialize=False)
         append_day_runs(rebuilt, history_root, "snapshot_date",
                         cluster_by=["snapshot_date", "product_url"])
 
