@@ -159,15 +159,22 @@ def extract_specs(df: DataFrame, terms: DataFrame, title_col: str = "product_nam
 
 
 def relative_price_buckets(df: DataFrame, by: Sequence[str] = (),
-                           cheap_below: float = 0.6, expensive_above: float = 1.5) -> DataFrame:
+                           cheap_below: float = 0.6, expensive_above: float = 1.5,
+                           approx_accuracy: int | None = None) -> DataFrame:
     """Add ``median_price`` and ``price_bucket`` relative to the subcategory median.
 
     ``cheap`` below 0.6 m, ``expensive`` above 1.5 m, otherwise ``mid``; all
     ``mid`` when m is 0. The exact median aggregates partially per partition
     (value counts), so a subcategory holding most rows is not a bottleneck.
+    With ``approx_accuracy`` a fixed-size quantile sketch (``percentile_approx``)
+    replaces the exact value counts, for inputs with very many distinct prices.
     """
     keys = [*by, "subcategory"]
-    medians = df.groupBy(*keys).agg(F.median("price").alias("median_price"))
+    if approx_accuracy:
+        median = F.percentile_approx("price", 0.5, approx_accuracy).cast("double")
+    else:
+        median = F.median("price")
+    medians = df.groupBy(*keys).agg(median.alias("median_price"))
     if not by:
         # One row per subcategory, and subcategories come from the bounded
         # keyword map plus one default: safe to broadcast without counting.

@@ -50,3 +50,13 @@ def test_percentile_threshold_quadrants(spark, small_dir):
     assert out.count() == products.count()
     counts = {r[0]: r[1] for r in out.groupBy("price_quadrant").count().collect()}
     assert set(counts) <= {"High Value", "Budget Volume", "Expensive Niche", "Avoid"} and len(counts) >= 2
+
+
+def test_approximate_medians_for_buckets(spark):
+    from pasarlens.operators.cleaning import relative_price_buckets
+
+    prices = [0, 5999, 6000, 10000, 15000, 15001, 40000]
+    df = spark.createDataFrame([(f"u{i}", "snacks", p) for i, p in enumerate(prices)],
+                               "product_url string, subcategory string, price bigint")
+    out = {r["price"]: r["median_price"] for r in relative_price_buckets(df, approx_accuracy=10000).collect()}
+    assert set(out.values()) == {10000.0}
