@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from pasarlens.operators.cleaning import clean_listings, url_group
-from pasarlens.operators.combine import attach_scalars
 from pasarlens.operators.temporal import period_demand
 from pasarlens.functions.parsing import parse_iso_timestamp
 from pasarlens.schemas import RAW_COLUMNS
@@ -163,11 +162,12 @@ def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
         emitted = _read_or_none(spark, weekly_root)
         if emitted is not None:
             weeks = weeks.join(emitted.select("week_start").distinct(), "week_start", "left_anti")
-        # The clock stays a TIMESTAMP_NTZ inside Spark (no session time zone involved).
-        now = clock.agg(F.max("clock").alias("_now"))
-        closing = [r[0] for r in attach_scalars(weeks, now).where(
-            F.col("week_start").cast("timestamp_ntz") + close_after < F.col("_now"))
-            .select("week_start").collect()]
+        # The clock travels as ISO text and is cast back inside Spark, so no
+        # session or driver time zone is involved.
+        now = clock.agg(F.date_format(F.max("clock"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
+        closing = [r[0] for r in weeks.where(
+            F.col("week_start").cast("timestamp_ntz") + close_after
+            < F.lit(now).cast("timestamp_ntz")).collect()]
         if not closing:
             return
         closed = staged.where(F.col("week_start").isin(closing))
