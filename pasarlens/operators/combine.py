@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pasarlens.session import work_dir
+from pasarlens.session import settle
 
 
 def combine_scalars(*frames: DataFrame) -> DataFrame:
@@ -40,16 +40,12 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     partition comes from ``monotonically_increasing_id`` (partition id in the
     upper bits, position in the lower 33), and a one-row-per-partition count
     table gives every partition its starting offset. The sorted rows are
-    written once to the shared checkpoint folder so that both passes see the
-    same partitioning.
+    settled in the shared folder, so that both passes see the same partitioning.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark, 'global_rank')}/sorted"
-    (df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-     .withColumn("_part", F.shiftright(F.col("_pos"), 33))
-     .withColumn("_idx", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)))
-     .drop("_pos").write.parquet(path))
-    sorted_rows = spark.read.parquet(path)
+    sorted_rows = settle(df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+                         .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+                         .withColumn("_idx", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)))
+                         .drop("_pos"), "global_rank")
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition of the sort: a small, bounded table.
     offsets = counts.select("_part", (F.sum("_n").over(

@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is designed for: adaptive execution re-plans joins and
 # shuffles from runtime sizes, splits skewed partitions and coalesces small
@@ -94,3 +94,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/pasarlens/{job}/{new_run_id()}"
+
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(df: DataFrame, job: str = "steps") -> DataFrame:
+    """Compute ``df`` once, as a table in the shared folder, and read it from there.
+
+    Later steps neither repeat the work nor depend on executors that are gone.
+    The shuffle files behind the table are freed as soon as it is written, and
+    the table itself is removed when the session's process ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
