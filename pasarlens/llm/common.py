@@ -1,11 +1,8 @@
-"""Word rules and intermediate tables shared by the corpus operators."""
+"""Word rules shared by the corpus operators."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
-
-from pasarlens.session import checkpoint_root
+from pyspark.sql import Column, functions as F
 
 # A word is a run of characters other than space, tab, line feed, vertical tab,
 # form feed and carriage return. ``bytes.split()`` follows the same rule.
@@ -17,23 +14,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SPACED_WORD)), F.lit(0)).cast("long")
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    The rows survive a lost executor, and Spark can free them once nothing
-    refers to them any more. They are held on local disks only while they are
-    copied, so that an expensive last step does not run a second time.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    held = df.persist(StorageLevel.DISK_ONLY)
-    try:
-        return held.checkpoint()
-    finally:
-        held.unpersist()
-
-
 class Memo(dict):
     """A dictionary that computes missing values and starts afresh when it is full."""
 

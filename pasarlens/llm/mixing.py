@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pasarlens.llm.common import settle, word_count
+from pasarlens.llm.common import word_count
 from pasarlens.lookups import broadcast_if_small
 from pasarlens.operators.combine import global_rank
+from pasarlens.session import settle
 
 WEIGHTS = (5, 2, 1)
 

@@ -1,11 +1,11 @@
 """Removal of long passages that an earlier document already holds.
 
 Windows grow level by level, and only those repeated at one length go on to the
-next. Short windows come first, one or two for every dozen words: of all short
-windows inside a full one, the one with the smallest hash stands for it, so equal
-full windows are always represented by equal short ones. Where a short window
-occurs in two documents, the stretch of full windows it stands for, about twice
-its length, is compared as a whole. Only where a short window has several such
+next. Windows of half the length come first: of all short windows inside a full one,
+the one with the smallest hash stands for it, so equal full windows are always
+represented by equal short ones, and few need to be kept. Only where a short
+window occurs in two documents is it extended to twice its length: the stretch of
+full windows it stands for is compared as a whole. Only where a short window has several such
 stretches around it are the full windows compared one by one.
 """
 
@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
-from pasarlens.llm.common import SPACED_WORD, Memo, settle, word_count
+from pasarlens.llm.common import SPACED_WORD, Memo, word_count
 from pasarlens.llm.decontamination import merge_spans
+from pasarlens.session import settle
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -57,19 +58,32 @@ def _hashed(words: list[bytes], memo: Memo) -> np.ndarray:
     return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
 
 
+def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
+    """Smallest of every ``length`` neighbouring values."""
+    low, size = values, 1
+    while 2 * size <= length:
+        low = np.minimum(low[:-size], low[size:])
+        size *= 2
+    n = len(values) - length + 1
+    return np.minimum(low[:n], low[length - size:length - size + n])
+
+
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """(anchor, stretch, first, last) for each short window that stands for full ones.
 
     Full windows that start from ``first`` to ``last`` contain the short window
-    whose hash is ``anchor``; ``stretch`` is the hash of all their words.
+    whose hash is ``anchor``; ``stretch`` is the hash of all their words. A stretch
+    is at most two full windows long, so that its first and last one cover it.
     """
-    short = window // 2 + 1
-    small, full = window_hashes(words, short), window_hashes(words, window)
-    chosen = np.lib.stride_tricks.sliding_window_view(small, window - short + 1).argmin(axis=1)
-    chosen += np.arange(len(chosen))
-    first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    short = max(1, window // 2)
+    full = window_hashes(words, window)
+    chosen = sliding_minimum(window_hashes(words, short), window - short + 1)
+    place = np.arange(len(chosen))
+    start = np.r_[True, chosen[1:] != chosen[:-1]]
+    since = place - np.maximum.accumulate(np.where(start, place, 0))
+    first = np.flatnonzero(since % window == 0)
     last = np.r_[first[1:], len(chosen)] - 1
-    return small[chosen[first]], _join(full[first], full[last] + (last - first).astype(np.uint64)), first, last
+    return chosen[first], _join(full[first], full[last] + (last - first).astype(np.uint64)), first, last
 
 
 def _anchor_column(text: Column, window: int) -> Column:
@@ -137,7 +151,7 @@ def repeated_spans(docs: DataFrame, window: int, id_col: str, text_col: str) ->
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.hash(text_col).alias("key"), F.col(text_col).alias("text"))
-    short = texts.select("doc", "key", F.inline(_anchor_column(F.col("text"), window)))
+    short = settle(texts.select("doc", "key", F.inline(_anchor_column(F.col("text"), window))))
     shared = (short.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
               .where("low < high").select("anchor"))
     level = settle(short.join(shared, "anchor", "left_semi"))
