@@ -52,10 +52,11 @@ def fit(features: list[np.ndarray], grades: np.ndarray, buckets: int, penalty: f
     """
     n, top = len(grades), int(grades.max(initial=0))
     flat = np.concatenate([np.empty(0, np.int32), *features])
-    rows = np.repeat(np.arange(n), [len(f) for f in features])
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(f) for f in features])
     common = np.bincount(flat, minlength=buckets) >= least
     rows, flat = rows[common[flat]], flat[common[flat]]
-    ids, column = np.unique(flat, return_inverse=True)
+    ids = np.unique(flat)
+    column = np.searchsorted(ids, flat).astype(np.int32)
     weights, speed = np.zeros(len(ids)), np.full(len(ids), 1e-8)
     shares = np.array([np.mean(grades > k) for k in range(top)]).clip(1e-3, 1 - 1e-3)
     thresholds, pace = np.log(1 / shares - 1), np.full(top, 1e-8)
@@ -77,7 +78,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, buckets: int, penalty: f
     return SeverityModel(dict(zip(ids[kept].tolist(), weights[kept].tolist())), thresholds, buckets)
 
 
-def train(docs: DataFrame, grades: DataFrame, sample: int = 12_000, buckets: int = 1 << 20, id_col: str = "doc_id",
+def train(docs: DataFrame, grades: DataFrame, sample: int = 8_000, buckets: int = 1 << 20, id_col: str = "doc_id",
           text_col: str = "text", grade_col: str = "grade") -> SeverityModel:
     """Learn from at most ``sample`` graded documents, chosen by a hash of their ids.
 
