@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,52 +52,64 @@ def cut_runs(word: str) -> list[str]:
     return [marked[i:i + LONGEST_RUN] for i in range(0, len(marked), LONGEST_RUN)]
 
 
-@dataclass
-class Lattice:
-    """Every piece that fits anywhere in some runs of letters, in order of its end."""
-
-    ends: np.ndarray
-    run: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    piece: np.ndarray
-
-    @classmethod
-    def of(cls, runs: list[str], pieces: dict[str, int], longest: int) -> Lattice:
-        """Single characters outside the vocabulary count as one shared unknown piece."""
-        found = [(j, i, r, pieces[run[i:j]]) for r, run in enumerate(runs) for i in range(len(run))
-                 for j in range(i + 1, min(len(run), i + longest) + 1) if run[i:j] in pieces]
-        found += [(i + 1, i, r, len(pieces)) for r, run in enumerate(runs) for i, c in enumerate(run) if c not in pieces]
-        end, start, run, piece = np.array(sorted(found), np.int64).reshape(-1, 4).T
-        return cls(np.array([len(r) for r in runs]), run, start, end, piece)
-
-    def steps(self, reverse: bool = False) -> Iterator[slice]:
-        bounds = np.searchsorted(self.end, np.arange(1, self.ends.max(initial=0) + 2))
-        spans = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
-        return reversed(spans) if reverse else iter(spans)
-
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Summed chance of all segmentations up to each place: run x place x language."""
-        total = np.zeros((len(self.ends), self.ends.max(initial=0) + 1, chances.shape[1]))
-        total[:, 0] = 1
-        for s in self.steps():
-            np.add.at(total, (self.run[s], self.end[s]), total[self.run[s], self.start[s]] * chances[self.piece[s]])
+class Segmenter:
+    """Finds the pieces that fit anywhere in many runs of letters at once, by their common beginnings."""
+
+    def __init__(self, pieces: dict[str, int]):
+        nodes = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = sorted((nodes[text[:-1]] << 21 | ord(text[-1]), node) for text, node in nodes.items() if text)
+        self.keys = np.array([k for k, _ in edges] + [np.iinfo(np.int64).max])
+        self.child = np.array([n for _, n in edges] + [0])
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[p] for p in pieces]] = list(pieces.values())
+        self.unknown = len(pieces)
+
+    def steps(self, runs: list[str]) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
+        """(runs, start, end, pieces) by start; no run occurs twice in one step.
+
+        Single characters outside the vocabulary count as one shared unknown piece.
+        """
+        letters = np.array(runs).view(np.uint32).reshape(len(runs), -1).astype(np.int64)
+        for start in range(letters.shape[1]):
+            run = np.flatnonzero(letters[:, start])
+            node = np.zeros(len(run), np.int64)
+            for end in range(start + 1, letters.shape[1] + 1):
+                wanted = node << 21 | letters[run, end - 1]
+                at = np.searchsorted(self.keys, wanted)
+                fits = self.keys[at] == wanted
+                if end == start + 1:
+                    alone = ~fits | (self.piece[self.child[at]] < 0)
+                    yield run[alone], start, end, np.full(alone.sum(), self.unknown)
+                run, node = run[fits], self.child[at[fits]]
+                if not len(run):
+                    break
+                whole = self.piece[node] >= 0
+                yield run[whole], start, end, self.piece[node[whole]]
+
+    def forward(self, runs: list[str], chances: np.ndarray, steps: Iterable | None = None) -> np.ndarray:
+        """Summed chance of all segmentations up to each place: place x run x language."""
+        total = np.zeros((max(map(len, runs)) + 1, len(runs), chances.shape[1]))
+        total[0] = 1
+        for run, start, end, piece in steps or self.steps(runs):
+            total[end, run] += total[start, run] * chances[piece]
         return total
 
-    def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def expected(self, runs: list[str], chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, when run r occurs counts[r] times in each language."""
-        before = self.forward(chances)
-        index = np.arange(len(self.ends))
-        whole = np.maximum(before[index, self.ends], 1e-300)
+        steps = list(self.steps(runs))
+        before = self.forward(runs, chances, steps)
+        last = np.array([len(r) for r in runs]), np.arange(len(runs))
         after = np.zeros_like(before)
-        after[index, self.ends] = 1
-        for s in self.steps(reverse=True):
-            np.add.at(after, (self.run[s], self.start[s]), after[self.run[s], self.end[s]] * chances[self.piece[s]])
-        uses = (before[self.run, self.start] * chances[self.piece] * after[self.run, self.end]
-                / whole[self.run] * counts[self.run])
-        out = np.zeros_like(chances)
-        np.add.at(out, self.piece, uses)
-        return out
+        after[last] = counts / np.maximum(before[last], 1e-300)
+        uses = np.zeros_like(chances)
+        for run, start, end, piece in reversed(steps):
+            onward = after[end, run] * chances[piece]
+            after[start, run] += onward
+            np.add.at(uses, piece, before[start, run] * onward)
+        return uses
 
 
 @dataclass
@@ -106,12 +118,14 @@ class LanguageModel:
     pieces: dict[str, int]
     chances: np.ndarray
 
+    def __post_init__(self):
+        self.segmenter = Segmenter(self.pieces)
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log chance of each word in each language."""
         runs = [cut_runs(w) for w in words]
         flat = [r for parts in runs for r in parts]
-        lattice = Lattice.of(flat, self.pieces, max(map(len, self.pieces)))
-        total = lattice.forward(self.chances)[np.arange(len(flat)), lattice.ends]
+        total = self.segmenter.forward(flat, self.chances)[[len(r) for r in flat], np.arange(len(flat))]
         starts = np.cumsum([0, *map(len, runs)])[:-1]
         return np.add.reduceat(np.log(np.maximum(total, 1e-300)), starts, axis=0)
 
@@ -147,13 +161,13 @@ def train(docs: DataFrame, pieces: dict[str, int], sample: int = 12_000, rounds:
     counts = settle(_word_counts(rows.select(F.col(lang_col).alias("language"), F.col(text_col).alias("text"))))
     languages = sorted(r[0] for r in counts.select("language").distinct().collect())
     place = {name: i for i, name in enumerate(languages)}
-    longest, size = max(map(len, pieces)), len(pieces) + 1
+    segmenter, size = Segmenter(pieces), len(pieces) + 1
     chances = np.full((size, len(languages)), 1 / size)
     for _ in range(rounds if languages else 0):
-        known = spark.sparkContext.broadcast((pieces, chances))
+        known = spark.sparkContext.broadcast((segmenter, chances))
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, now = known.value
+            finder, now = known.value
             uses = np.zeros_like(now)
             for batch in batches:
                 runs, weights = [], []
@@ -164,7 +178,7 @@ def train(docs: DataFrame, pieces: dict[str, int], sample: int = 12_000, rounds:
                         runs.append(run)
                         weights.append(weight)
                 for i in range(0, len(runs), 4096):
-                    uses += Lattice.of(runs[i:i + 4096], vocabulary, longest).expected(now, np.array(weights[i:i + 4096]))
+                    uses += finder.expected(runs[i:i + 4096], now, np.array(weights[i:i + 4096]))
             piece, language = np.nonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(language), pa.array(uses[piece, language])],
                                              ["piece", "language", "uses"])
