@@ -8,6 +8,7 @@ the logistic function of the score above threshold k.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,19 +19,29 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pasarlens.llm.common import Memo
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-PREFIXES = (4, 5, 6)
+PREFIXES = (3, 4, 6)
+OFTEN = 200
 
 
 def word_features(word: str, buckets: int) -> tuple[int, ...]:
-    """Hashed features of a word: itself and its first letters, which related words share."""
+    """Hashed features of a word, as even numbers: itself and its first letters, which related words share."""
     parts = {word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)}
-    return tuple(xxhash.xxh3_64_intdigest(p) % buckets for p in parts)
+    return tuple({xxhash.xxh3_64_intdigest(p) % buckets * 2 for p in parts})
 
 
-def text_features(text: str | None, memo: Memo) -> np.ndarray:
-    """Sorted features that occur in a text."""
-    words = set(_LETTERS.findall(text.lower())) if text else ()
-    return np.array(sorted({f for w in words for f in memo[w]}), np.int32)
+def text_features(text: str | None, memo: Memo) -> list[int]:
+    """Features that occur in a text.
+
+    One that occurs repeatedly, at least once in ``OFTEN`` words, brings the next
+    odd number along.
+    """
+    words = Counter(_LETTERS.findall(text.lower())) if text else Counter()
+    found: Counter = Counter()
+    for word, n in words.items():
+        for feature in memo[word]:
+            found[feature] += n
+    least = max(2, words.total() / OFTEN)
+    return [*found, *(f + 1 for f, n in found.items() if n >= least)]
 
 
 @dataclass
@@ -44,16 +55,16 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - np.asarray(score)[..., None], -50, 50)))
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray, buckets: int, penalty: float = 1e-3, rounds: int = 120,
+def fit(features: list[list[int] | np.ndarray], grades: np.ndarray, buckets: int, penalty: float = 2e-3, rounds: int = 120,
         least: int = 5) -> SeverityModel:
     """Fit by proximal adaptive gradient steps; the penalty sets most weights to exactly 0.
 
     Features of fewer than ``least`` documents are left out.
     """
     n, top = len(grades), int(grades.max(initial=0))
-    flat = np.concatenate([np.empty(0, np.int32), *features])
+    flat = np.concatenate([np.empty(0, np.int32), *(np.asarray(f, np.int32) for f in features)])
     rows = np.repeat(np.arange(n, dtype=np.int32), [len(f) for f in features])
-    common = np.bincount(flat, minlength=buckets) >= least
+    common = np.bincount(flat) >= least
     rows, flat = rows[common[flat]], flat[common[flat]]
     ids = np.unique(flat)
     column = np.searchsorted(ids, flat).astype(np.int32)
@@ -104,12 +115,11 @@ def train(docs: DataFrame, grades: DataFrame, sample: int = 8_000, buckets: int
 def severity(text: Column, model: SeverityModel) -> Column:
     """struct(severity, toxic_share): the expected grade and the chance of a grade above 0."""
     weights = model.weights
-    memo = Memo(lambda word: tuple(f for f in word_features(word, model.buckets) if f in weights))
+    memo = Memo(lambda word: tuple(f for f in word_features(word, model.buckets) if f in weights or f + 1 in weights))
 
     @F.arrow_udf("struct<severity: double, chance: double>")
     def score(texts: pa.Array) -> pa.Array:
-        totals = [sum(weights[f] for f in {f for w in set(_LETTERS.findall((t.as_py() or "").lower())) for f in memo[w]})
-                  for t in texts]
+        totals = [sum(weights.get(f, 0) for f in text_features(t.as_py(), memo)) for t in texts]
         above = model.above(totals) if len(model.thresholds) else np.zeros((len(totals), 1))
         return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, 0])], ["severity", "chance"])
 

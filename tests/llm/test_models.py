@@ -67,7 +67,7 @@ def test_severity_of_held_out_documents():
     texts = [" ".join([*(f"w{x:c}".replace(" ", "") for x in rng.integers(97, 122, 30)), *marks[g]]) for g in grades]
     features = [severity.text_features(t, memo) for t in texts]
     model = severity.fit(features[:1000], grades[:1000], 1 << 16)
-    score = np.array([sum(model.weights.get(f, 0) for f in x.tolist()) for x in features[1000:]])
+    score = np.array([sum(model.weights.get(f, 0) for f in x) for x in features[1000:]])
     above = model.above(score)
     assert np.all(np.diff(model.thresholds) > 0) and np.mean((above > 0.5).sum(axis=1) == grades[1000:]) > 0.97
     expected = above.sum(axis=1)
@@ -79,7 +79,7 @@ def test_severity_finds_labelled_documents(spark, small_dir):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     found = queries.document_severity(spark, folder).join(labels, "doc_id")
     right, flagged, toxic = found.agg(F.count_if(F.expr("toxic and label = 1")), F.count_if("toxic"), F.sum("label")).first()
-    assert right / flagged > 0.97 and right / toxic > 0.8
+    assert right / flagged > 0.97 and right / toxic > 0.9
 
 
 def test_severity_without_labels_or_texts(spark):
