@@ -1,18 +1,15 @@
 """Product specification extraction from titles: flavor, pack size, variant.
 
 Flavors and variants come from a vocabulary table (``term``, ``kind``,
-``priority``). The vocabulary is small and bounded, so it is compiled into one
-``CASE`` expression tried in priority order, which stays inside generated code
-(array lambdas would be interpreted row by row).
+``priority``). The terms become one constant array in priority order, so a
+vocabulary may have any number of terms.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pasarlens.lookups import collect_bounded
+from pasarlens.lookups import text_list
 
 # Pack size: a number (ASCII digits, optionally one '.' or ',' and more digits),
 # optional white space, then a unit that ends at a word boundary.
@@ -40,9 +37,8 @@ def extract_weight(title: Column) -> Column:
 
 def vocabulary(terms: DataFrame, kind: str) -> list[str]:
     """Terms of one kind in ascending priority (ties by term id)."""
-    rows = collect_bounded(
-        terms.filter(F.col("kind") == kind).select("term", "priority", "term_id")
-        .orderBy("priority", "term_id"))
+    rows = (terms.filter(F.col("kind") == kind).select("term", "priority", "term_id")
+            .orderBy("priority", "term_id").collect())
     return [r["term"] for r in rows if r["term"] is not None]
 
 
@@ -56,15 +52,15 @@ def first_term(title: Column, terms: list[str], as_label: bool = False,
     titles without a match give NULL.
     """
     lowered = F.lower(title)
-    result = F.lit(None).cast("string")
-    for term in reversed(terms):
-        value = term.replace(" ", "_") if as_label else term
-        if whole_word:
-            hit = lowered.rlike(r"(?U)(?<![\p{L}\p{N}_])" + re.escape(term) + r"(?![\p{L}\p{N}_])")
-        else:
-            hit = lowered.contains(term)
-        result = F.when(hit, F.lit(value)).otherwise(result)
-    return result
+
+
+    def found(term: Column) -> Column:
+        if not whole_word:
+            return lowered.contains(term)
+        return F.rlike(lowered, F.concat(F.lit(r"(?U)(?<![\p{L}\p{N}_])\Q"), term, F.lit(r"\E(?![\p{L}\p{N}_])")))
+
+    first = F.get(F.filter(text_list(terms), found), F.lit(0))
+    return F.translate(first, " ", "_") if as_label else first
 
 
 # Grams or millilitres per unit, for the correctly scaled pack quantity.

@@ -243,8 +243,13 @@ def city_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- quality
 
 def validate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight data-quality checks over the curated listings, in one pass."""
-    return quality.validate_listings(Tables(spark, tables_dir).products)
+    """The eight data-quality checks over the curated listings, in one pass.
+
+    The report is written to the shared folder, where the published tables lie.
+    """
+    report = f"{work_dir(spark, 'validation')}/report"
+    quality.validate_listings(Tables(spark, tables_dir).products).coalesce(1).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def validation_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Bounded lookup tables: size-checked broadcasts and vocabulary collection.
+"""Lookup tables: size-checked broadcasts and lists of names inside expressions.
 
 Gazetteers, keyword maps and term lists are small by nature, but they are data,
-so their size is checked before they are broadcast or turned into expressions.
-Above the bound a lookup falls back to a shuffled join.
+so their size is checked before they are broadcast. Above the bound a lookup
+falls back to a shuffled join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Largest lookup broadcast to every executor, in rows.
 BROADCAST_ROW_LIMIT = 200_000
-# Largest vocabulary compiled into a CASE expression, in terms.
-VOCABULARY_LIMIT = 5_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
@@ -25,9 +23,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
-def collect_bounded(df: DataFrame, limit: int = VOCABULARY_LIMIT) -> list:
-    """Collect a small lookup to the Spark driver, refusing one above ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup has more than {limit} rows; refusing to collect it")
-    return rows
+def text_list(values: list[str | None]) -> Column:
+    """One constant array of strings; its length does not deepen the expression."""
+    return F.lit(values).cast("array<string>") if values else F.expr("cast(array() as array<string>)")

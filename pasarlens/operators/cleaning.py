@@ -24,7 +24,7 @@ from pasarlens.functions.parsing import (json_blank, normalize_price, normalize_
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.functions.text import empty_to_null, strip_unicode
 from pasarlens.lookups import broadcast_if_small
-from pasarlens.lookups import collect_bounded
+from pasarlens.lookups import text_list
 from pasarlens.session import work_dir
 from pasarlens.schemas import PRODUCT_COLUMNS, RAW_COLUMNS, RAW_LISTING_SCHEMA
 
@@ -258,13 +258,10 @@ def filter_region(raw: DataFrame, gazetteer: DataFrame,
     ``kab. `` removed; substring matches inside longer names count. NULL and
     '' locations fail.
     """
-    rows = collect_bounded(
+    rows = (
         gazetteer.select(F.explode(F.array(F.col("city"), F.col("province"))).alias("name"))
         .select(F.regexp_replace(F.lower("name"), r"^kab\. ", "").alias("token"))
         .where(F.col("token").isNotNull() & (F.col("token") != "")).distinct()
-        .orderBy("token"))
+        .orderBy("token").collect())
     loc = F.lower(F.col(location_col))
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | loc.contains(r["token"])
-    return raw.filter(F.coalesce(cond, F.lit(False)) & (loc != ""))
+    return raw.filter((loc != "") & F.exists(text_list([r["token"] for r in rows]), loc.contains))

@@ -1,16 +1,16 @@
 """Geography: dashboard filters, province roll-up and map points.
 
-The gazetteer (place, province, priority, coordinates) is a bounded lookup.
+The gazetteer (place, province, priority, coordinates) is a lookup.
 Exact matches use size-checked broadcast joins; the loose "contains" matching
-of the province roll-up is compiled into one CASE expression over the
-gazetteer, applied to per-location totals (aggregate first, then match).
+of the province roll-up searches one constant array of places, for per-location
+totals (aggregate first, then match).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pasarlens.lookups import broadcast_if_small, collect_bounded
+from pasarlens.lookups import broadcast_if_small, text_list
 
 FALLBACK_PROVINCE = "Lainnya"
 
@@ -40,11 +40,11 @@ def province_places(spark: SparkSession, gazetteer: DataFrame, provinces: list[s
 def filter_provinces(products: DataFrame, gazetteer: DataFrame, provinces: list[str]) -> DataFrame:
     """Listings whose exact ``shop_location`` is a place of the chosen provinces.
 
-    The places come from the bounded gazetteer, so they are collected into an
+    The places come from the gazetteer, so they are collected into an
     ``isin`` list: the filter then reaches the Parquet scan and skips row
     groups of the location-sorted published table.
     """
-    places = collect_bounded(province_places(products.sparkSession, gazetteer, provinces))
+    places = province_places(products.sparkSession, gazetteer, provinces).collect()
     return products.filter(F.col("shop_location").isin([r["place"] for r in places]))
 
 
@@ -88,20 +88,18 @@ def city_options(products: DataFrame, gazetteer: DataFrame, provinces: list[str]
 
 
 def _ordered_places(gazetteer: DataFrame) -> list:
-    return collect_bounded(gazetteer.select("city", "province", "priority", "place_id")
-                           .where(F.col("city").isNotNull()).orderBy("priority", "place_id"))
+    return (gazetteer.select("city", "province", "priority", "place_id")
+            .where(F.col("city").isNotNull()).orderBy("priority", "place_id").collect())
 
 
 def loose_province(location, places: list) -> F.Column:
     """Province by exact city, else the first place containing or contained in it."""
-    exact = F.lit(None).cast("string")
-    loose = F.lit(FALLBACK_PROVINCE)
-    for r in reversed(places):
-        city = F.lit(r["city"])
-        exact = F.when(location == city, F.lit(r["province"])).otherwise(exact)
-        loose = F.when(city.contains(location) | location.contains(city),
-                       F.lit(r["province"])).otherwise(loose)
-    return F.when(location.isNull(), F.lit(FALLBACK_PROVINCE)).otherwise(F.coalesce(exact, loose))
+    cities = text_list([r["city"] for r in places])
+    provinces = text_list([r["province"] for r in places])
+    similar = F.filter(cities, lambda city: city.contains(location) | location.contains(city))
+    city = F.when(F.array_contains(cities, location), location).otherwise(F.get(similar, F.lit(0)))
+    province = F.get(provinces, F.array_position(cities, city).cast("int") - 1)
+    return F.when(city.isNull(), F.lit(FALLBACK_PROVINCE)).otherwise(province)
 
 
 def province_rollup(products: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -23,12 +23,16 @@ def subcategory_summary(products: DataFrame) -> DataFrame:
         Window.orderBy(F.desc("total_sold"), F.asc_nulls_last("subcategory"))))
 
 
-def geographic_summary(products: DataFrame) -> DataFrame:
-    """Listings, shops, units and mean price per seller location, ranked by listings."""
-    g = products.groupBy("shop_location").agg(
+def location_totals(products: DataFrame) -> DataFrame:
+    """Listings, shops, units and mean price per seller location."""
+    return products.groupBy("shop_location").agg(
         F.count(F.lit(1)).alias("listing_count"), F.countDistinct("shop_name").alias("shop_count"),
         F.sum("sold_count").alias("total_sold"), F.avg("price").alias("avg_price"))
-    return global_rank(g, [F.desc("listing_count"), F.asc_nulls_last("shop_location")])
+
+
+def geographic_summary(products: DataFrame) -> DataFrame:
+    """Totals per seller location, ranked by listings."""
+    return global_rank(location_totals(products), [F.desc("listing_count"), F.asc_nulls_last("shop_location")])
 
 
 def demand_cube(products: DataFrame) -> DataFrame:
@@ -62,12 +66,15 @@ def approx_price_medians(products: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def register_views(spark: SparkSession, products: DataFrame) -> None:
-    """Register ``products`` (with estimated revenue) and its three views for SQL."""
+    """Register ``products`` (with estimated revenue) and its three views for SQL.
+
+    Nothing is computed until a query reads a view, so the locations carry no rank.
+    """
     base = with_estimated_revenue(products)
     base.createOrReplaceTempView("products")
     top_products(products, 20).createOrReplaceTempView("top_products_by_demand")
     subcategory_summary(products).createOrReplaceTempView("subcategory_summary")
-    geographic_summary(products).createOrReplaceTempView("geographic_summary")
+    location_totals(products).createOrReplaceTempView("geographic_summary")
 
 
 def sql_over_products(spark: SparkSession, products: DataFrame, sql: str) -> DataFrame:

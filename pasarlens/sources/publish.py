@@ -9,9 +9,10 @@ from pasarlens.operators.views import register_views, with_estimated_revenue
 from pasarlens.schemas import PRODUCT_COLUMNS, PRODUCTS_SCHEMA
 from pasarlens.sources.versioned import read_latest, write_version
 
-# Within each subcategory partition rows are sorted so that Parquet row-group
-# statistics let filters on location, price and units skip data.
-PUBLISH_SORT = ["shop_location", "price", "sold_count"]
+# Files hold a narrow range of locations and are sorted, so that Parquet statistics
+# let filters on location, price and units skip data. The partition column leads,
+# or the partitioned write would sort the rows anew.
+PUBLISH_SORT = ["subcategory", "shop_location", "price", "sold_count"]
 
 CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "quoteAll": "true",
@@ -26,7 +27,8 @@ class ProductsTableError(RuntimeError):
 
 def publish_products(products: DataFrame, root: str) -> str:
     """Publish a new version of the products table under ``root``, by subcategory."""
-    return write_version(products.select(*PRODUCT_COLUMNS), root, partition_by=["subcategory"],
+    ranged = products.select(*PRODUCT_COLUMNS).repartitionByRange(*PUBLISH_SORT)
+    return write_version(ranged, root, partition_by=["subcategory"],
                          sort_within=PUBLISH_SORT)
 
 
