@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pasarlens.functions.parsing import normalize_price, normalize_sold_count
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
-from pasarlens.operators import cleaning, enrichment, geo, market, opportunity, quality, temporal, views
-from pasarlens.plans import refresh
+from pasarlens.operators import cleaning, enrichment, geo, market, opportunity, panels, quality, temporal, views
+from pasarlens.plans import history, refresh
 from pasarlens.session import work_dir
 from pasarlens.sources import interest, publish, search
 from pasarlens.sources.tables import Tables
+from pasarlens.sources.versioned import append_day_runs, read_latest_day_runs
 
 DASHBOARD_SUBCATEGORIES = " chocolate,candy,, "
 DASHBOARD_PROVINCES = "Batavia Raya, Brang Wetan"
 DASHBOARD_CITIES = "Batavia Barat, Suroboyo Baru, Medanjaya"
+PANEL_CHOICES = (" chocolate, candy ", "Batavia Raya, Brang Wetan, Medanjaya", "")
 SAMPLE_SQL = ("SELECT subcategory, SUM(sold_count) AS units, SUM(estimated_revenue) AS revenue, "
               "COUNT(*) AS listings FROM products GROUP BY subcategory")
 
@@ -161,6 +163,27 @@ def filtered_dashboard(spark: SparkSession, tables_dir: str,
         filter_market(spark, tables_dir, subcategories, provinces, cities))
 
 
+def filtered_panels(spark: SparkSession, tables_dir: str, choices: tuple[str, str, str] = PANEL_CHOICES) -> DataFrame:
+    """Every dashboard panel and the map over the chosen subcategories, provinces and cities.
+
+    The store distribution of the same listings is written to the shared folder.
+    """
+    chosen = filter_market(spark, tables_dir, *choices)
+    market.store_distribution(chosen).write.parquet(f"{work_dir(spark, 'filtered_panels')}/store_distribution")
+    return panels.dashboard_panels(chosen, Tables(spark, tables_dir).gazetteer)
+
+
+def filtered_quadrants(spark: SparkSession, tables_dir: str,
+                       choices: tuple[str, str, str] = PANEL_CHOICES) -> DataFrame:
+    """Demand-by-rating quadrants of the chosen listings, split at their own medians."""
+    return market.rating_quadrants(filter_market(spark, tables_dir, *choices))
+
+
+def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen seller locations with most listings, estimated without counting each location."""
+    return market.approx_top_cities(Tables(spark, tables_dir).products)
+
+
 def filter_provinces(spark: SparkSession, tables_dir: str,
                      provinces: tuple[str, ...] = ("Pasundan Kulon", "Medanjaya")) -> DataFrame:
     """Listings located in the cities of chosen provinces (unknown names act as cities)."""
@@ -292,8 +315,35 @@ def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dataset_profile(Tables(spark, tables_dir).products)
 
 
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, fill and distinct values of every column of the products table."""
+    return quality.column_profile(Tables(spark, tables_dir).products)
+
+
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals and verdict of the table published on every run day.
+
+    The report is kept by day in the shared folder, where a later run of a day replaces its row.
+    """
+    t = Tables(spark, tables_dir)
+    root = f"{work_dir(spark, 'run_history')}/report"
+    report = history.run_history(t.raw_listings, t.search_keywords, t.gazetteer, t.spec_terms)
+    append_day_runs(report.coalesce(1), root, "run_day")
+    return read_latest_day_runs(spark, root, "run_day").select(*report.columns)
+
+
+def listing_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings with their versions over time; shops and daily sales are written beside them."""
+    return history.build_warehouse(spark, snapshot_history(spark, tables_dir), work_dir(spark, "listing_warehouse"))
+
+
 # ------------------------------------------------------------- enrichment
 
+def enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed and failed titles of every batch of saved model replies, and in total."""
+    return enrichment.enrichment_report(Tables(spark, tables_dir).model_replies)
+
+
 def decode_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved model replies decoded into one spec row per title."""
     return enrichment.decode_model_replies(Tables(spark, tables_dir).model_replies)
@@ -359,6 +409,21 @@ def shop_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opportunity.shop_concentration(Tables(spark, tables_dir).products)
 
 
+def pack_size_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price per 100 g or 100 ml and demand by pack size."""
+    return opportunity.pack_size_prices(Tables(spark, tables_dir).products)
+
+
+def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observed price change of a listing, with its size and direction."""
+    return temporal.price_change_events(Tables(spark, tables_dir).listing_observations)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, as_of: str = "2026-06-08T00:00:00") -> DataFrame:
+    """Expected units of each listing for the four weeks from ``as_of`` on."""
+    return temporal.demand_forecast(Tables(spark, tables_dir).listing_observations, as_of)
+
+
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every observed price change of a listing."""
     return temporal.price_changes(Tables(spark, tables_dir).listing_observations)

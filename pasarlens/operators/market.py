@@ -218,3 +218,16 @@ def search_listings(products: DataFrame, text: str, start_date: str | None = Non
     if end_date:
         cond = cond & (ts < F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz"))
     return products.filter(cond)
+
+
+def approx_top_cities(products: DataFrame, k: int = 15, tracked: int = 10_000) -> DataFrame:
+    """The k seller locations with most listings, from a frequent-items sketch.
+
+    No location is counted exactly: each task keeps at most ``tracked`` of them, so
+    memory and shuffle do not grow with the number of locations. Estimates are
+    never too low, and too high by less than 0.05 % of all rows.
+    """
+    top = products.agg(F.expr(f"approx_top_k(shop_location, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    order = [F.desc("estimated_listings"), F.asc_nulls_last("shop_location")]
+    return with_rank(top.select(F.col("item").alias("shop_location"), F.col("count").alias("estimated_listings")),
+                     *order)

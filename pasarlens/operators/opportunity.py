@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pasarlens.functions.bands import band_order, price_range
+from pasarlens.functions.specs import pack_quantity
 from pasarlens.functions.text import is_blank, title_key
 from pasarlens.operators.combine import attach_scalars, global_rank
 from pasarlens.operators.market import QUADRANTS_BY_PRICE, quadrant
@@ -178,3 +179,16 @@ def shop_concentration(products: DataFrame, top: int = 5) -> DataFrame:
                     F.when(F.col("units") != 0, F.col("_best.su") / u).alias("top_shop_share"),
                     F.when(F.col("units") != 0, F.col("_top") / u).alias("top5_share"),
                     F.when(F.col("units") != 0, F.col("_sq") / (u * u)).alias("hhi")))
+
+
+def pack_size_prices(products: DataFrame) -> DataFrame:
+    """Demand and median price per 100 g or 100 ml of every pack size in a subcategory.
+
+    The size is the first one a title mentions; listings without one are left out.
+    """
+    sized = products.withColumn("pack", pack_quantity(F.col("product_name"))).select(
+        "subcategory", F.col("pack.unit").alias("unit"), F.round("pack.quantity", 3).alias("amount"), "price",
+        "sold_count").where("amount > 0")
+    return sized.groupBy("subcategory", "unit", "amount").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("sold_count").alias("units"),
+        F.median(100 * F.col("price") / F.col("amount")).alias("median_unit_price"))
