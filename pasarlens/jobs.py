@@ -15,7 +15,7 @@ from pasarlens.functions.parsing import normalize_price, normalize_sold_count
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.operators import cleaning, enrichment, geo, market, opportunity, panels, quality, temporal, views
 from pasarlens.plans import history, refresh
-from pasarlens.session import work_dir
+from pasarlens.session import settle, work_dir
 from pasarlens.sources import interest, publish, search
 from pasarlens.sources.tables import Tables
 from pasarlens.sources.versioned import append_day_runs, read_latest_day_runs
@@ -509,7 +509,7 @@ def traction_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten search results; also lands them as one JSON array file per run day."""
     t = Tables(spark, tables_dir)
-    records = search.collect_listings(t.search_results, t.search_keywords, t.gazetteer)
+    records = settle(search.collect_listings(t.search_results, t.search_keywords, t.gazetteer), "collect_listings")
     search.write_daily_landing(records, f"{work_dir(spark, 'collect_listings')}/landing")
     return records
 
@@ -580,10 +580,12 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, runs: int = 2) ->
     """Merge the landed run days in ``runs`` successive runs, then once more (a no-op)."""
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "incremental_refresh")
-    days = sorted(r[0] for r in t.raw_listings.select(
-        refresh.run_day(F.col("source_file"))).distinct().collect())  # one row per run day
+    refresh.stage_snapshots(t.raw_listings, f"{root}/staged")
+    staged = refresh.read_staged(spark, f"{root}/staged")
+    days = sorted(r[0] for r in staged.select("snapshot_date").where("snapshot_date is not null")
+                  .distinct().collect())  # one row per run day
     cuts = [days[min(len(days) - 1, (i + 1) * len(days) // runs - 1)] for i in range(runs)] if days else []
     for cut in cuts + [None]:
-        refresh.incremental_refresh(spark, t.raw_listings, t.search_keywords, t.gazetteer,
+        refresh.incremental_refresh(spark, staged, t.search_keywords, t.gazetteer,
                                     t.spec_terms, root, through_day=str(cut) if cut else None)
     return publish.read_published(spark, f"{root}/products")

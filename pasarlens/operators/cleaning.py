@@ -25,7 +25,7 @@ from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.functions.text import empty_to_null, strip_unicode
 from pasarlens.lookups import broadcast_if_small
 from pasarlens.lookups import text_list
-from pasarlens.session import work_dir
+from pasarlens.session import settle
 from pasarlens.schemas import PRODUCT_COLUMNS, RAW_COLUMNS, RAW_LISTING_SCHEMA
 
 DEFAULT_SUBCATEGORY = "snacks"
@@ -218,10 +218,7 @@ def clean_listings(raw: DataFrame, keywords: DataFrame, gazetteer: DataFrame,
                                 for c in missing])
     df = prepare_priced(raw, keywords, by)
     if materialize:
-        spark = df.sparkSession
-        path = f"{work_dir(spark, 'clean_listings')}/priced"
-        df.write.parquet(path)
-        df = spark.read.parquet(path)
+        df = settle(df, "clean_listings")
     df = describe_listings(df, gazetteer, terms)
     df = relative_price_buckets(df, by)
     df = df.filter(F.col("price") > 0)

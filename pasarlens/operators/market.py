@@ -74,10 +74,12 @@ def dashboard_summary(products: DataFrame) -> DataFrame:
     counts = market_overview(products).select(
         F.col("listings").alias("total_products"), F.col("shops").alias("total_shops"),
         F.col("locations").alias("total_locations"))
-    by_sub = products.groupBy("subcategory").agg(F.sum("sold_count").alias("units"))
-    by_band = (products.groupBy(band_order(F.col("price")).alias("band_order"),
-                                price_range(F.col("price")).alias("price_range"))
-               .agg(F.sum("sold_count").alias("units")))
+    # Both winners come from one small table, which Spark computes in one pass.
+    cells = (products.groupBy("subcategory", band_order(F.col("price")).alias("band_order"),
+                              price_range(F.col("price")).alias("price_range"))
+             .agg(F.sum("sold_count").alias("units")))
+    by_sub = cells.groupBy("subcategory").agg(F.sum("units").alias("units"))
+    by_band = cells.groupBy("band_order", "price_range").agg(F.sum("units").alias("units"))
     top_sub = _best_by_units(by_sub, "subcategory", "subcategory", "top_subcategory")
     top_band = _best_by_units(by_band, "price_range", "band_order", "top_price_range")
     row = combine_scalars(counts, top_sub, top_band)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from pasarlens.lookups import broadcast_if_small
-
 
 def interest_series(fetches: DataFrame) -> DataFrame:
     """One row per (fetch, keyword, point); failed fetches and keywords add nothing."""
@@ -29,5 +27,5 @@ def latest_interest(fetches: DataFrame, as_of: str, fresh_hours: int = 24) -> Da
               .select("keyword", F.col("c.fetch_id").alias("fetch_id")))
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     fresh = F.col("fetched_at") > as_of_ts - F.expr(f"INTERVAL {int(fresh_hours)} HOURS")
-    return (points.join(broadcast_if_small(chosen), ["keyword", "fetch_id"], "left_semi")
+    return (points.join(chosen, ["keyword", "fetch_id"], "left_semi")
             .select("keyword", "date", "interest", "fetch_id", "fetched_at", fresh.alias("fresh")))

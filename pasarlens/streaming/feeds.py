@@ -158,10 +158,12 @@ def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
         staged = _read_or_none(spark, staged_root)
         if clock is None or staged is None:
             return
-        weeks = staged.select("week_start").distinct()  # one row per week
         emitted = _read_or_none(spark, weekly_root)
         if emitted is not None:
-            weeks = weeks.join(emitted.select("week_start").distinct(), "week_start", "left_anti")
+            # One row per week. Folders of weeks already emitted are not opened again.
+            done = [r[0] for r in emitted.select("week_start").distinct().collect()]
+            staged = staged.where(~F.col("week_start").isin(done))
+        weeks = staged.select("week_start").distinct()
         # The clock travels as ISO text and is cast back inside Spark, so no
         # session or driver time zone is involved.
         now = clock.agg(F.date_format(F.max("clock"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
