@@ -1,14 +1,16 @@
 """Licences that documents carry, by comparing passages with licence texts.
 
-Texts are normalised to plain words. Two passages are alike by the Dice
-coefficient of their word pairs: twice the shared pairs over all pairs of both.
-It cannot reach the wanted value when one has far fewer pairs than the other, so
-each passage meets only the templates of a fitting size.
+Texts are normalised to plain words, and a passage is any run of words of a
+document, whatever lines, comment signs or sentences it lies in. Two passages are
+alike by the Dice coefficient of their word pairs: twice the shared pairs over all
+pairs of both. A passage that is alike enough shares most pairs of the template,
+so it holds one of a few rare ones; documents without any of these are done.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -17,47 +19,73 @@ from pasarlens.llm.decontamination import plain_words
 from pasarlens.llm.license_templates import LICENSE_TEMPLATES
 
 FOUND = "array<struct<license: string, similarity: double>>"
-_PARAGRAPH = re.compile(rb"(?:\r?\n[ \t]*){2,}")
-
-
-def word_pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
-    return set(zip(words, words[1:]))
 
 
 class Templates:
-    """Word pairs of all templates, by the sizes a passage needs to be alike enough."""
+    """Word pairs of all templates, and the rare ones of which every passage alike enough holds one."""
 
     def __init__(self, templates: dict[str, list[str]], least: float):
         self.least = least
-        pairs = [(name, word_pairs(plain_words(t.encode()))) for name, texts in templates.items() for t in texts]
-        self.by_size: dict[int, list] = {}
-        for name, known in pairs:
-            # Dice is at most 2 min / (min + max), which bounds the sizes from both sides.
-            for size in range(1, int(len(known) * (2 - least) / least) + 1):
-                if 2 * min(size, len(known)) >= least * (size + len(known)):
-                    self.by_size.setdefault(size, []).append((name, known))
-        self.most_words = 4 * max(self.by_size, default=0)
-
-    def match(self, words: list[bytes], found: dict[str, float]) -> None:
-        """Note the best similarity of the passage to each licence."""
-        if not 1 < len(words) <= self.most_words:
-            return
-        pairs = word_pairs(words)
-        for name, known in self.by_size.get(len(pairs), ()):
-            if not pairs.isdisjoint(known):
-                alike = 2 * len(pairs & known) / (len(pairs) + len(known))
-                if alike >= self.least and alike > found.get(name, 0):
-                    found[name] = alike
+        self.known: list[tuple[str, set, int]] = []
+        self.holders: dict[tuple[bytes, bytes], list[int]] = defaultdict(list)
+        self.rare: set[tuple[bytes, bytes]] = set()
+        for name, text in ((name, text) for name, texts in templates.items() for text in texts):
+            pairs = set(pairwise(plain_words(text.encode())))
+            if not pairs:
+                continue
+            # Even a passage without any other pair has to share this many.
+            fewest = next(n for n in range(1, len(pairs) + 1) if 2 * n / (n + len(pairs)) >= least)
+            for pair in pairs:
+                self.holders[pair].append(len(self.known))
+            # Pairs of long words are rare in other texts.
+            self.rare.update(sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p))[:len(pairs) - fewest + 1])
+            self.known.append((name, pairs, fewest))
+
+    def closest(self, pairs: list[tuple[bytes, bytes]], starts: list[int], known: set) -> float:
+        """Similarity of the passage most like the template; 0 if none is alike enough.
+
+        The best passage starts with a pair of the template that does not come again
+        in it, so each start is followed only up to that pair's next place, and only
+        while the pairs foreign to the template leave room for a better value.
+        """
+        best = 0.0
+        for start in starts:
+            seen, shared, foreign = set(), 0, 0
+            for i in range(start, len(pairs)):
+                pair = pairs[i]
+                if pair in seen:
+                    if pair == pairs[start]:
+                        break
+                    continue
+                seen.add(pair)
+                if pair in known:
+                    shared += 1
+                    best = max(best, 2 * shared / (shared + foreign + len(known)))
+                else:
+                    foreign += 1
+                    if 2 * len(known) / (2 * len(known) + foreign) < max(best, self.least):
+                        break
+            if best == 1:
+                break
+        return best if best >= self.least else 0.0
 
     def scan(self, text: bytes) -> list[tuple[str, float]]:
-        """(licence, similarity) over all lines and paragraphs, the most similar first."""
+        """(licence, similarity) of the best passage for each licence, the most similar first."""
+        words = plain_words(text)
+        if self.rare.isdisjoint(pairwise(words)):
+            return []
+        pairs = list(pairwise(words))
+        places: dict[int, list[int]] = defaultdict(list)
+        for i, pair in enumerate(pairs):
+            for template in self.holders.get(pair, ()):
+                places[template].append(i)
         found: dict[str, float] = {}
-        for paragraph in _PARAGRAPH.split(text):
-            lines = [plain_words(line) for line in paragraph.split(b"\n")]
-            for words in lines:
-                self.match(words, found)
-            if len(lines) > 1 and sum(map(len, lines)) <= self.most_words:
-                self.match([w for words in lines for w in words], found)
+        for template, starts in places.items():
+            name, known, fewest = self.known[template]
+            if len(starts) >= fewest and len({pairs[i] for i in starts}) >= fewest:
+                alike = self.closest(pairs, starts, known)
+                if alike > found.get(name, 0):
+                    found[name] = alike
         return sorted(found.items(), key=lambda f: (-f[1], f[0]))
 
 

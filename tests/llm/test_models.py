@@ -4,6 +4,8 @@ import html
 import itertools
 import math
 import re
+import textwrap
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -124,16 +126,29 @@ def test_forward_pass_sums_all_segmentations():
 # ------------------------------------------------------------- licences
 
 def expected_licenses(text, least=0.8):
-    words = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", t.lower())
-    pairs = lambda w: set(zip(w, w[1:]))
-    found = {}
-    for passage in re.split(r"\n", text or "") + re.split(r"(?:\r?\n[ \t]*){2,}", text or ""):
-        mine = pairs(words(passage))
-        for name, templates in licenses.LICENSE_TEMPLATES.items():
-            for known in (pairs(words(t)) for t in templates):
-                alike = 2 * len(mine & known) / (len(mine) + len(known))
-                if alike >= least:
-                    found[name] = max(alike, found.get(name, 0))
+    """Best value of every run of words, each compared with all templates."""
+    words = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    pairs = lambda w: list(zip(w, w[1:]))
+    templates = [(name, set(pairs(words(t)))) for name, texts in licenses.LICENSE_TEMPLATES.items() for t in texts]
+    holders = defaultdict(list)
+    for number, (_, known) in enumerate(templates):
+        for pair in known:
+            holders[pair].append(number)
+    most = max(len(known) for _, known in templates) * (2 - least) / least
+    mine, found = pairs(words(text)), {}
+    for start in range(len(mine)):
+        seen, shared = set(), Counter()
+        for pair in mine[start:]:
+            if pair not in seen:
+                seen.add(pair)
+                if len(seen) > most:
+                    break
+                for number in holders.get(pair, ()):
+                    shared[number] += 1
+                    name, known = templates[number]
+                    alike = 2 * shared[number] / (len(seen) + len(known))
+                    if alike >= least:
+                        found[name] = max(alike, found.get(name, 0))
     return found
 
 
@@ -151,3 +166,20 @@ def test_wrapped_and_missing_licences(spark):
     wrapped = licenses.LICENSE_TEMPLATES["MIT"][2].replace(", ", ",\n")
     docs = spark.createDataFrame([(1, f"intro\n\n{wrapped}\n\nmore"), (2, None), (3, ""), (4, "MIT")], "doc_id long, text string")
     assert [r["license"] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == ["MIT", None, None, None]
+
+
+def test_licences_inside_longer_passages():
+    known = licenses.Templates(licenses.LICENSE_TEMPLATES, 0.8)
+    mit, gpl = licenses.LICENSE_TEMPLATES["MIT"][2], licenses.LICENSE_TEMPLATES["GPL-3.0"][1]
+    commented = lambda text: "\n".join("# " + line for line in textwrap.wrap(text, 70))
+    other = "Some more words about the work stand here. " * 30
+    # Made up for the test, around the real notices.
+    for text, name in [("Copyright 2020 Example Ltd. Licensed under the MIT License.", "MIT"),
+                       ("This project is released under the MIT License.", "MIT"),
+                       (f"# tool.py\n#\n{commented(gpl)}\n#\n# See the manual.\nimport os\n", "GPL-3.0"),
+                       (f"# Copyright 2020 Example Ltd.\n#\n{commented(mit)}\n", "MIT"), (other + mit + other, "MIT")]:
+        assert known.scan(text.encode())[0] == (name, 1.0)
+        assert dict(known.scan(text.encode())) == pytest.approx(expected_licenses(text))
+    # Repeats of a notice take no longer than their length, and a changed word still counts.
+    assert known.scan(b"Licensed under the MIT License. " * 20_000)[0] == ("MIT", 1.0)
+    assert known.scan(mit.replace("person", "body").encode() * 500)[0][1] > 0.9
