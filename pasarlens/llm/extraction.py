@@ -26,6 +26,8 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 # Elements whose text is never shown as part of an article.
 HIDDEN = frozenset("""button canvas datalist head iframe math noscript object option script select style svg template
     textarea title""".split())
+# All that a head can hold; anything else ends it, since its end tag may be left out.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that ends an open one of these, up to the nearest of the elements behind it.
 ENDS = {**{tag: ("p", ()) for tag in BLOCKS}, "li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)),
@@ -56,7 +58,12 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or (self.in_head() and tag not in HEAD_PARTS):
+            self.end(["head"], ())
         if tag == "br":
             self.handle_data(" ")
         if tag in BLOCKS:
@@ -97,6 +104,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and not data.isspace():
+            self.end(["head"], ())
         if self.hidden:
             return
         if self.run is None:

@@ -58,6 +58,17 @@ def test_unseen_layout_and_broken_markup():
     assert isinstance(extraction.extract("<div>" * 3000 + "deep", model), str)
 
 
+def test_head_without_an_end_tag():
+    model = extraction.train()
+    body = "A long enough sentence about something, that goes on for a while. And then another one follows it."
+    article = f"<article><h1>Title</h1><p>{body}</p></article>"
+    head = "<html><head><title>no</title><noscript><div>no script</div></noscript><style>p {}</style>"
+    for rest in (f"</head><body>{article}</body>", f"<body>{article}</body>", article, f"<noscript><link><body>{article}"):
+        assert extraction.extract(head + rest, model) == f"Title\n\n{body}"
+    for rest in (body, f"<b>{body}</b>"):
+        assert [n.text for n in extraction.page_nodes(head + rest) if n.text] == [[body]]
+
+
 # ------------------------------------------------------------- severity
 
 def test_severity_of_held_out_documents():
