@@ -6,6 +6,7 @@ import math
 import re
 import textwrap
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -194,3 +195,46 @@ def test_licences_inside_longer_passages():
     # Repeats of a notice take no longer than their length, and a changed word still counts.
     assert known.scan(b"Licensed under the MIT License. " * 20_000)[0] == ("MIT", 1.0)
     assert known.scan(mit.replace("person", "body").encode() * 500)[0][1] > 0.9
+
+
+@pytest.mark.parametrize("name", licenses.LICENSE_TEMPLATES)
+def test_every_licence_is_told_from_the_others(name):
+    known = licenses.Templates(licenses.LICENSE_TEMPLATES, 0.8)
+    assert len(licenses.LICENSE_TEMPLATES[name]) > 2
+    for text in licenses.LICENSE_TEMPLATES[name]:
+        found = known.scan("\n * ".join(textwrap.wrap(text, 60)).encode())
+        assert found[0] == (name, 1.0) and all(alike < 1 for _, alike in found[1:])
+
+
+@pytest.mark.parametrize("name, text", [
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU Lesser General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.
+
+        This program is distributed in the hope that it will be useful,
+        but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+        GNU General Public License for more details."""),
+    *((name, f"""Creative Commons {title} 4.0 International Public License
+
+        By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+        conditions of this Creative Commons {title} 4.0 International Public License ("Public License"). To the
+        extent this Public License may be interpreted as a contract, You are granted the Licensed Rights in
+        consideration of Your acceptance of these terms and conditions, and the Licensor grants You such rights in
+        consideration of benefits the Licensor receives from making the Licensed Material available under these
+        terms and conditions.""") for name, title in [("CC-BY-4.0", "Attribution"),
+                                                      ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+                                                      ("CC-BY-NC-4.0", "Attribution-NonCommercial")])])
+def test_standard_headers_and_legal_texts(name, text):
+    assert licenses.Templates(licenses.LICENSE_TEMPLATES, 0.8).scan(text.encode())[0][0] == name
+
+
+@pytest.mark.parametrize("file, name", [("Apache-2.0", "Apache-2.0"), ("BSD", "BSD"), ("CC0-1.0", "CC0-1.0"),
+                                        ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"), ("LGPL-2.1", "LGPL-2.1"),
+                                        ("LGPL-3", "LGPL-3.0"), ("MPL-2.0", "MPL-2.0")])
+def test_full_licence_texts(file, name):
+    path = Path("/usr/share/common-licenses") / file
+    if not path.exists():
+        pytest.skip("this system has no common licence texts")
+    assert licenses.Templates(licenses.LICENSE_TEMPLATES, 0.8).scan(path.read_bytes())[0] == (name, 1.0)
