@@ -74,6 +74,16 @@ def fingerprint_components(prints: DataFrame, max_distance: int = 2, shard_size:
     return connected_components(links).select(F.col("node").alias("fingerprint"), F.col("component").alias("root"))
 
 
+def named_components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, root, component_id) for the fingerprints of (doc_id, fingerprint)."""
+    classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    linked = fingerprint_components(classes.select("fingerprint"), max_distance)
+    rooted = classes.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = settle(rooted)
+    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(firsts, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
@@ -88,22 +98,37 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id
     """
     prints = settle(docs.select(F.col(id_col).alias("doc_id"),
                                 fingerprint(F.col(text_col), shingle).alias("fingerprint")))
-    classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = fingerprint_components(classes.select("fingerprint"), max_distance)
-    rooted = classes.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = settle(rooted)
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(firsts, "root").select("fingerprint", "component_id")
+    named = named_components(prints, max_distance)
     return prints.join(named, "fingerprint").select(F.col("doc_id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of every near-duplicate component, the one with the smallest id.
+    """``docs`` with one row of every near-duplicate component.
 
-    Rows that repeat an id are one document and stay or go together. Rows without
-    an id stay, since none of them can be told from the others.
+    It has the component's smallest id, or none where no row has one. Of several
+    texts with that id the one with the smallest digest stays, and of rows that
+    repeat both id and text any one.
     """
-    found = near_duplicates(docs, shingle, max_distance, id_col, text_col)
-    extra = (found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_repeated_id")).distinct())
-    return docs.join(extra, docs[id_col] == extra["_repeated_id"], "left_anti")
+    digest = F.coalesce(F.md5(F.col(text_col).cast("binary")), F.lit(""))
+    prints = settle(docs.select(F.col(id_col).alias("doc_id"), digest.alias("digest"),
+                                fingerprint(F.col(text_col), shingle).alias("fingerprint")))
+    texts = settle(prints.join(named_components(prints, max_distance), "fingerprint")
+                   .groupBy("root", "component_id", "doc_id", "digest").agg(F.count(F.lit(1)).alias("n")))
+    named = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    firsts = texts.where(named)
+    firsts = firsts.join(firsts.groupBy("root").agg(F.min("digest").alias("kept")), "root")
+    extra = texts.where(~named).select("doc_id", "digest").union(
+        firsts.where("digest != kept").select("doc_id", "digest"))
+    repeated = settle(firsts.where("digest = kept and n > 1").select("doc_id", "digest"))
+
+    def match(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        listed = listed.toDF("_listed_id", "_listed_digest")
+        return rows.join(listed, F.col(id_col).eqNullSafe(F.col("_listed_id"))
+                         & (F.col("_digest") == F.col("_listed_digest")), how)
+
+    left = match(docs.withColumn("_digest", digest), extra, "left_anti")
+    if not repeated.isEmpty():
+        once = match(left, repeated, "left_semi").dropDuplicates([id_col, "_digest"])
+        left = match(left, repeated, "left_anti").union(once)
+    return left.drop("_digest")

@@ -47,24 +47,30 @@ def expected_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def expected_components(rows):
-    prints = [expected_fingerprint(r[1]) for r in rows]
-    group = list(range(len(rows)))
+def expected_groups(prints):
+    """For each row a number that all rows of its component share."""
+    group = list(range(len(prints)))
 
     def find(i):
         while group[i] != i:
             i = group[i]
         return i
 
-    for i in range(len(rows)):
+    for i in range(len(prints)):
         for j in range(i):
             if (prints[i] ^ prints[j]).bit_count() <= 2:
                 group[find(i)] = find(j)
+    return [find(i) for i in range(len(prints))]
+
+
+def expected_components(rows):
+    prints = [expected_fingerprint(r[1]) for r in rows]
+    groups = expected_groups(prints)
     members = defaultdict(list)
-    for i, r in enumerate(rows):
-        members[find(i)].append(r[0])
+    for g, r in zip(groups, rows):
+        members[g].append(r[0])
     low = {g: min((m for m in ids if m is not None), default=None) for g, ids in members.items()}
-    return sorted(((r[0], f"{prints[i]:016x}", low[find(i)]) for i, r in enumerate(rows)), key=str)
+    return sorted(((r[0], f"{prints[i]:016x}", low[groups[i]]) for i, r in enumerate(rows)), key=str)
 
 
 def expected_removals(rows, window=50):
@@ -130,7 +136,24 @@ def test_first_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(200))
     rows = [(4, text), (2, text), (9, text + " end"), (7, "something else"), (None, text)]
     kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"), max_distance=8)
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 2, 7]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [2, 7]
+
+
+def test_repeated_rows_and_rows_without_ids_stay_once(spark):
+    text, other, third = (" ".join(f"{c}{i}" for i in range(200)) for c in "abc")
+    rows = [(1, text), (2, other), (3, text), (3, third), (None, text), (None, "no id at all"), (None, None)]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string").repartition(5)
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, text), (2, other), (3, third), (None, "no id at all"), (None, None)], key=str)
+
+
+def test_one_row_of_every_component_stays(spark, folder):
+    rows = stored(spark, folder)
+    kept = simhash.keep_first(spark.read.parquet(f"{folder}/documents.parquet")).collect()
+    group = dict(zip(rows, expected_groups([expected_fingerprint(t) for _, t in rows])))
+    assert sorted(group[r["doc_id"], r["text"]] for r in kept) == sorted(set(group.values()))
 
 
 def clustered_points(n=6000, seed=3):
