@@ -22,7 +22,8 @@ from pasarlens.session import settle
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
-LONGEST_RUN = 32
+# Places after which the chances of a word are scaled anew, to stay within the range of a float.
+SCALED_EVERY = 32
 UNKNOWN = "und"
 
 
@@ -46,10 +47,16 @@ def read_pieces(path: str | None = None) -> dict[str, int]:
     return {piece: i for i, piece in enumerate(usable)}
 
 
-def cut_runs(word: str) -> list[str]:
-    """The marked word, in runs that keep its chance within the range of a float."""
-    marked = WORD_START + word
-    return [marked[i:i + LONGEST_RUN] for i in range(0, len(marked), LONGEST_RUN)]
+def alike_long(words: list[str], letters: int = 4096 * 32) -> Iterator[list[int]]:
+    """Places of the words, in batches of similar length with at most so many letters or one word."""
+    batch: list[int] = []
+    for i in sorted(range(len(words)), key=lambda i: len(words[i])):
+        if batch and (len(batch) + 1) * len(words[i]) > letters:
+            yield batch
+            batch = []
+        batch.append(i)
+    if batch:
+        yield batch
 
 
 class Segmenter:
@@ -66,6 +73,7 @@ class Segmenter:
         self.piece = np.full(len(nodes), -1)
         self.piece[[nodes[p] for p in pieces]] = list(pieces.values())
         self.unknown = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
 
     def steps(self, runs: list[str]) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
         """(runs, start, end, pieces) by start; no run occurs twice in one step.
@@ -89,24 +97,47 @@ class Segmenter:
                 whole = self.piece[node] >= 0
                 yield run[whole], start, end, self.piece[node[whole]]
 
-    def forward(self, runs: list[str], chances: np.ndarray, steps: Iterable | None = None) -> np.ndarray:
-        """Summed chance of all segmentations up to each place: place x run x language."""
-        total = np.zeros((max(map(len, runs)) + 1, len(runs), chances.shape[1]))
+    def forward(self, runs: list[str], chances: np.ndarray, steps: Iterable | None = None) -> tuple:
+        """Summed chance of all segmentations up to each place: place x run x language.
+
+        Each stretch of SCALED_EVERY places has a scale of its own, whose logarithm
+        comes second: stretch x run x language.
+        """
+        length = max(map(len, runs))
+        total = np.zeros((length + 1, len(runs), chances.shape[1]))
+        scale = np.zeros((length // SCALED_EVERY + 1, *total.shape[1:]))
         total[0] = 1
+        stretch = 0
         for run, start, end, piece in steps or self.steps(runs):
+            if start // SCALED_EVERY > stretch:
+                stretch = start // SCALED_EVERY
+                ahead = total[start:start + self.longest]
+                most = ahead.max(axis=0)
+                most[most == 0] = 1
+                ahead /= most
+                scale[stretch:] += np.log(most)
             total[end, run] += total[start, run] * chances[piece]
-        return total
+        return total, scale
+
+    def scores(self, runs: list[str], chances: np.ndarray) -> np.ndarray:
+        """Log chance of each run in each language."""
+        total, scale = self.forward(runs, chances)
+        last, each = np.array([len(r) for r in runs]), np.arange(len(runs))
+        return np.log(np.maximum(total[last, each], 1e-300)) + scale[last // SCALED_EVERY, each]
 
     def expected(self, runs: list[str], chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, when run r occurs counts[r] times in each language."""
         steps = list(self.steps(runs))
-        before = self.forward(runs, chances, steps)
+        before, scale = self.forward(runs, chances, steps)
         last = np.array([len(r) for r in runs]), np.arange(len(runs))
         after = np.zeros_like(before)
         after[last] = counts / np.maximum(before[last], 1e-300)
         uses = np.zeros_like(chances)
         for run, start, end, piece in reversed(steps):
             onward = after[end, run] * chances[piece]
+            here, there = start // SCALED_EVERY, end // SCALED_EVERY
+            if here < there:
+                onward *= np.exp(scale[here, run] - scale[there, run])
             after[start, run] += onward
             np.add.at(uses, piece, before[start, run] * onward)
         return uses
@@ -123,11 +154,11 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log chance of each word in each language."""
-        runs = [cut_runs(w) for w in words]
-        flat = [r for parts in runs for r in parts]
-        total = self.segmenter.forward(flat, self.chances)[[len(r) for r in flat], np.arange(len(flat))]
-        starts = np.cumsum([0, *map(len, runs)])[:-1]
-        return np.add.reduceat(np.log(np.maximum(total, 1e-300)), starts, axis=0)
+        runs = [WORD_START + w for w in words]
+        out = np.zeros((len(runs), self.chances.shape[1]))
+        for batch in alike_long(runs):
+            out[batch] = self.segmenter.scores([runs[i] for i in batch], self.chances)
+        return out
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -174,11 +205,10 @@ def train(docs: DataFrame, pieces: dict[str, int], sample: int = 12_000, rounds:
                 for language, word, n in zip(*(c.to_pylist() for c in batch.columns)):
                     weight = np.zeros(now.shape[1])
                     weight[place[language]] = n
-                    for run in cut_runs(word):
-                        runs.append(run)
-                        weights.append(weight)
-                for i in range(0, len(runs), 4096):
-                    uses += finder.expected(runs[i:i + 4096], now, np.array(weights[i:i + 4096]))
+                    runs.append(WORD_START + word)
+                    weights.append(weight)
+                for part in alike_long(runs):
+                    uses += finder.expected([runs[i] for i in part], now, np.array([weights[i] for i in part]))
             piece, language = np.nonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(language), pa.array(uses[piece, language])],
                                              ["piece", "language", "uses"])

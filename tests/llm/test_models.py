@@ -135,6 +135,32 @@ def test_forward_pass_sums_all_segmentations():
     assert np.isfinite(model.word_scores(words)).all()
 
 
+def test_long_words_keep_pieces_at_every_place():
+    pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "bab": 4, "abba": 5}
+    chances = np.random.default_rng(1).random((len(pieces) + 1, 2)) / 10
+    words = ["abbab" * n for n in (6, 7, 13, 30)] + ["ab" * 31 + "a", "z" * 2000]
+
+    def brute(word, chances):
+        total = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            total.append(sum((total[end - len(p)] * chances[n] for p, n in pieces.items()
+                              if word[:end].endswith(p)), np.zeros(2)))
+        return np.log(total[-1])
+
+    got = languages.LanguageModel(["x", "y"], pieces, chances).word_scores(words)
+    assert got[:5] == pytest.approx(np.array([brute("▁" + w, chances) for w in words[:5]]))
+    assert got[5] == pytest.approx(np.log(chances[0]) + 2000 * np.log(chances[-1]))
+    # Expected uses are the slope of the log chance by the log of a piece's chance.
+    runs = ["▁" + w for w in words[:5]]
+    uses = languages.Segmenter(pieces).expected(runs, chances, np.ones((5, 2)))
+    for n in pieces.values():
+        up, down = chances.copy(), chances.copy()
+        up[n] *= np.exp(1e-5)
+        down[n] *= np.exp(-1e-5)
+        slope = sum(brute(r, up) - brute(r, down) for r in runs) / 2e-5
+        assert uses[n] == pytest.approx(slope, rel=1e-4)
+
+
 # ------------------------------------------------------------- licences
 
 def expected_licenses(text, least=0.8):
