@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pasarlens.llm import (decontamination, extraction, languages, licenses, mixing, severity, simhash, substrings,
-                           token_trees, topk)
+from pasarlens.llm import (decontamination, extraction, languages, licenses, mixing, ranking, severity, simhash, snapshots,
+                           spelling, substrings, token_trees, topk)
 from pasarlens.sources.tables import Tables
 
 
@@ -76,3 +76,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = languages.train(docs.where("not held_out"), languages.read_pieces())
     return docs.withColumn("found", languages.language(F.col("text"), model, spark)).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    t = Tables(spark, tables_dir)
+    return ranking.rank_documents(t.documents, t.benchmark, k=20)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of seven letters or more, with the far more frequent word one letter away.
+
+    A repeatable share of the words loses a letter first, as typing errors would.
+    """
+    return spelling.group_spellings(Tables(spark, tables_dir).documents, min_length=7, min_count=2, ratio=10, thin=31)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal texts, with the later half of the documents arriving at a snapshot of the earlier one."""
+    docs = Tables(spark, tables_dir).documents
+    middle = docs.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0]
+    return snapshots.mark_copies(docs, is_new=F.col("doc_id") > F.lit(middle))
