@@ -223,13 +223,24 @@ def search_listings(products: DataFrame, text: str, start_date: str | None = Non
 
 
 def approx_top_cities(products: DataFrame, k: int = 15, tracked: int = 10_000) -> DataFrame:
-    """The k seller locations with most listings, from a frequent-items sketch.
+    """The k seller locations with most listings, chosen by a frequent-items sketch.
 
-    No location is counted exactly: each task keeps at most ``tracked`` of them, so
-    memory and shuffle do not grow with the number of locations. Estimates are
-    never too low, and too high by less than 0.05 % of all rows.
+    Each task keeps at most ``tracked`` locations, so memory and shuffle do not grow
+    with their number. The sketch leaves out locations too rare for it to tell apart
+    (below 0.05 % of all rows); where it names fewer than k, any others fill up the
+    list. A second pass counts only the chosen locations, and exactly.
     """
-    top = products.agg(F.expr(f"approx_top_k(shop_location, {k}, {tracked})").alias("top")).select(F.inline("top"))
-    order = [F.desc("estimated_listings"), F.asc_nulls_last("shop_location")]
-    return with_rank(top.select(F.col("item").alias("shop_location"), F.col("count").alias("estimated_listings")),
-                     *order)
+    top = products.agg(F.expr(f"approx_top_k(shop_location, {k}, {tracked})").alias("top"))
+    chosen = top.select(F.inline("top")).select(F.col("item").alias("chosen")).collect()  # k rows at most
+    if len(chosen) < k:
+        named = _in_list(products, "shop_location", chosen, "left_anti")
+        chosen += named.select("shop_location").distinct().limit(k - len(chosen)).collect()
+    counts = (_in_list(products, "shop_location", chosen, "left_semi").groupBy("shop_location")
+              .agg(F.count(F.lit(1)).alias("estimated_listings")))
+    return with_rank(counts, F.desc("estimated_listings"), F.asc_nulls_last("shop_location"))
+
+
+def _in_list(df: DataFrame, column: str, values: list, how: str) -> DataFrame:
+    """Rows whose ``column`` is (or, as an anti-join, is not) among a few collected rows; NULL equals NULL."""
+    listed = df.sparkSession.createDataFrame([tuple(v) for v in values], "_listed string")
+    return df.join(F.broadcast(listed), F.col(column).eqNullSafe(F.col("_listed")), how)
