@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pasarlens.functions.parsing import normalize_price, normalize_sold_count
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
-from pasarlens.operators import cleaning, enrichment, geo, market, opportunity, panels, quality, temporal, views
+from pasarlens.operators import (cleaning, enrichment, geo, market, opportunity, panels, quality, temporal, titles,
+                                 views)
 from pasarlens.plans import history, refresh
 from pasarlens.session import settle, work_dir
 from pasarlens.sources import interest, publish, search
@@ -589,3 +590,17 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, runs: int = 2) ->
         refresh.incremental_refresh(spark, staged, t.search_keywords, t.gazetteer,
                                     t.spec_terms, root, through_day=str(cut) if cut else None)
     return publish.read_published(spark, f"{root}/products")
+
+
+# ------------------------------------------------------------- names
+
+def standardize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One standard name (brand, product, flavor, weight) for the titles of each product."""
+    t = Tables(spark, tables_dir)
+    return titles.standardize_titles(t.products, t.spec_terms)
+
+
+def bilingual_flavors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand per flavor with Indonesian and English names counted as one."""
+    t = Tables(spark, tables_dir)
+    return opportunity.bilingual_flavors(t.products, t.spec_terms)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pasarlens.functions.bands import band_order, price_range
-from pasarlens.functions.specs import pack_quantity
+from pasarlens.functions.flavors import flavor_names
+from pasarlens.functions.specs import first_term, pack_quantity
 from pasarlens.functions.text import is_blank, title_key
+from pasarlens.lookups import text_list
 from pasarlens.operators.combine import attach_scalars, global_rank
 from pasarlens.operators.market import QUADRANTS_BY_PRICE, quadrant
 
@@ -192,3 +194,16 @@ def pack_size_prices(products: DataFrame) -> DataFrame:
     return sized.groupBy("subcategory", "unit", "amount").agg(
         F.count(F.lit(1)).alias("listings"), F.sum("sold_count").alias("units"),
         F.median(100 * F.col("price") / F.col("amount")).alias("median_unit_price"))
+
+
+def bilingual_flavors(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """Listings and units per subcategory and flavor, Indonesian and English names as one.
+
+    A listing has the first flavor, by priority, of which any name occurs in its
+    title, also inside a word. Listings without a flavor are left out.
+    """
+    names = flavor_names(terms).orderBy("priority", "flavor", "name").collect()  # the vocabulary
+    flavor_of = F.map_from_arrays(text_list([r["name"] for r in names]), text_list([r["flavor"].replace(" ", "_") for r in names]))
+    found = first_term(F.col("product_name"), [r["name"] for r in names])
+    return (products.withColumn("flavor", F.element_at(flavor_of, found)).where("flavor is not null")
+            .groupBy("subcategory", "flavor").agg(F.count(F.lit(1)).alias("listings"), F.sum("sold_count").alias("units")))
