@@ -19,7 +19,7 @@ from pasarlens.plans import history, refresh
 from pasarlens.session import settle, work_dir
 from pasarlens.sources import interest, publish, search
 from pasarlens.sources.tables import Tables
-from pasarlens.sources.versioned import append_day_runs, read_latest_day_runs
+from pasarlens.sources.versioned import append_day_runs, read_latest_day_runs, read_log
 
 DASHBOARD_SUBCATEGORIES = " chocolate,candy,, "
 DASHBOARD_PROVINCES = "Batavia Raya, Brang Wetan"
@@ -581,15 +581,14 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, runs: int = 2) ->
     """Merge the landed run days in ``runs`` successive runs, then once more (a no-op)."""
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "incremental_refresh")
-    refresh.stage_snapshots(t.raw_listings, f"{root}/staged")
-    staged = refresh.read_staged(spark, f"{root}/staged")
-    days = sorted(r[0] for r in staged.select("snapshot_date").where("snapshot_date is not null")
-                  .distinct().collect())  # one row per run day
+    staged, merged = f"{root}/staged", f"{root}/merged"
+    refresh.stage_snapshots(t.raw_listings, staged)
+    days = sorted(r[0] for r in read_log(spark, staged).select("day").where("day is not null").distinct().collect())
     cuts = [days[min(len(days) - 1, (i + 1) * len(days) // runs - 1)] for i in range(runs)] if days else []
     for cut in cuts + [None]:
-        refresh.incremental_refresh(spark, staged, t.search_keywords, t.gazetteer,
-                                    t.spec_terms, root, through_day=str(cut) if cut else None)
-    return publish.read_published(spark, f"{root}/products")
+        refresh.incremental_refresh(spark, staged, t.search_keywords, t.gazetteer, t.spec_terms, merged,
+                                    through_day=str(cut) if cut else None)
+    return refresh.read_merged(spark, merged)
 
 
 # ------------------------------------------------------------- names

@@ -182,6 +182,12 @@ def relative_price_buckets(df: DataFrame, by: Sequence[str] = (),
     else:
         # One row per (group, subcategory), for example per collection day.
         medians = broadcast_if_small(medians)
+    return label_price_buckets(df, medians, keys, cheap_below, expensive_above)
+
+
+def label_price_buckets(df: DataFrame, medians: DataFrame, keys: Sequence[str] = ("subcategory",),
+                        cheap_below: float = 0.6, expensive_above: float = 1.5) -> DataFrame:
+    """Add ``median_price`` and ``price_bucket`` from a table of medians (see ``relative_price_buckets``)."""
     joined = (df.join(medians, _null_safe_on(df, medians, keys), "left")
               .select(df["*"], medians["median_price"]))
     m = F.col("median_price")
