@@ -9,12 +9,10 @@ supersede older ones, so a replayed batch adds nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from pasarlens.operators.cleaning import clean_listings, url_group
-from pasarlens.operators.temporal import period_demand
 from pasarlens.functions.parsing import parse_iso_timestamp
 from pasarlens.schemas import RAW_COLUMNS
 from pasarlens.sources.landing import parse_landed_files
@@ -120,74 +118,47 @@ def late_observation(observed_at, ingested_at, close_after_days: int = 2):
     return ingested_at > closes
 
 
-def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
-                         available_now: bool = True, close_after_days: int = 2):
-    """Weekly units per subcategory from the observation stream; each week emitted once.
+WEEKLY_SCHEMA = "week_start date, subcategory string, units bigint, listings bigint"
 
-    The stream arrives in ``ingested_at`` order, which is the job's clock. A
-    week closes ``close_after_days`` after its end; a row arriving after its
-    week closed is late and dropped, a property of the row itself. Each batch
-    stages its on-time rows by week, advances the clock (the latest arrival
-    seen) and, for every week the clock has now closed and that is not yet in
-    the sink, computes the week from its staged rows and appends it. The sink
-    itself records which weeks were emitted, so a replayed batch emits nothing
-    twice, and the staged rows of open weeks are the only state kept.
-    """
-    staged_root, weekly_root, clock_root = (f"{root}/staged_by_week", f"{root}/weekly",
-                                            f"{root}/clock")
-    close_after = F.expr(f"INTERVAL {7 + close_after_days} DAYS")
 
-    def upkeep(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("observed_at")))) \
-            .persist()
-        try:
-            emit_closed_weeks(batch.sparkSession, rows, batch_id)
-        finally:
-            rows.unpersist()
+def _instant(local: Column) -> Column:
+    """A zone-free time as an instant, read as UTC whatever the session's zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                               local.cast("timestamp_ntz")))
 
-    def emit_closed_weeks(spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        on_time = rows.where(~late_observation(F.col("observed_at"), F.col("ingested_at"),
-                                               close_after_days))
-        (on_time.repartitionByRange("week_start", "product_url").write.mode("append")
-         .partitionBy("week_start").parquet(staged_root))
-        latest = rows.agg(F.max("ingested_at")).first()[0]
-        if latest is not None:
-            spark.createDataFrame([(batch_id, latest)], "batch_id bigint, clock timestamp_ntz") \
-                .write.mode("append").parquet(clock_root)
-        clock = _read_or_none(spark, clock_root)
-        staged = _read_or_none(spark, staged_root)
-        if clock is None or staged is None:
-            return
-        emitted = _read_or_none(spark, weekly_root)
-        if emitted is not None:
-            # One row per week. Folders of weeks already emitted are not opened again.
-            done = [r[0] for r in emitted.select("week_start").distinct().collect()]
-            staged = staged.where(~F.col("week_start").isin(done))
-        weeks = staged.select("week_start").distinct()
-        # The clock travels as ISO text and is cast back inside Spark, so no
-        # session or driver time zone is involved.
-        now = clock.agg(F.date_format(F.max("clock"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
-        closing = [r[0] for r in weeks.where(
-            F.col("week_start").cast("timestamp_ntz") + close_after
-            < F.lit(now).cast("timestamp_ntz")).collect()]
-        if not closing:
-            return
-        closed = staged.where(F.col("week_start").isin(closing))
-        weekly = (period_demand(closed, ("week",))
-                  .select(F.col("period_start").alias("week_start"), "subcategory", "units", "listings"))
-        weekly.repartition("week_start").write.mode("append").partitionBy("week_start").parquet(weekly_root)
 
-    writer = stream.writeStream.foreachBatch(upkeep).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+def stream_weekly_demand(stream: DataFrame, root: str, checkpoint: str,
+                         available_now: bool = True, close_after_days: int = 2):
+    """Weekly units per subcategory from the observation stream; each week emitted once.
 
+    The stream arrives in ``ingested_at`` order, which is the job's clock. A week
+    closes ``close_after_days`` after its end; an observation that arrives later is
+    dropped. Spark keeps the last observation of each listing only for open weeks:
+    every arrival also adds a tick to the event times, set back by
+    ``close_after_days``, so the watermark passes a week's end just when the week
+    closes. Spark then emits the week and drops its state, and the file sink adds
+    nothing twice after a restart.
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    A week after which nothing arrives stays open. To close it, land a row that has
+    a later ``ingested_at`` and nothing else: it is only a tick.
+    """
+    on_time = ~late_observation(F.col("observed_at"), F.col("ingested_at"), close_after_days)
+    tick = _instant(F.col("ingested_at") - F.expr(f"INTERVAL {close_after_days} DAYS"))
+    observed = F.struct("observed_at", "product_url", "subcategory", "sold_count")
+    events = F.array(F.struct(F.when(on_time, _instant(F.date_trunc("week", "observed_at"))).alias("at"), observed.alias("seen")),
+                     F.struct(tick.alias("at"), F.lit(None).cast(stream.select(observed).schema[0].dataType).alias("seen")))
+    timed = stream.select(F.explode(events).alias("e")).select("e.at", "e.seen.*").where("at is not null").withWatermark("at", "1 second")
+    week = F.window("at", "7 days", startTime="4 days")  # the first Monday after the epoch's start
+    last = timed.groupBy(week.alias("week"), "product_url").agg(
+        F.max_by(F.struct("subcategory", "sold_count"), F.col("observed_at")).alias("last"), F.count("observed_at").alias("seen"))
+    weekly = last.where("seen > 0").groupBy("week", F.col("last.subcategory").alias("subcategory")).agg(
+        F.sum("last.sold_count").alias("units"), F.count(F.lit(1)).alias("listings"))
+    week_start = F.date_add(F.lit("1970-01-01").cast("date"), (F.unix_seconds("week.start") / 86400).cast("int"))
+    writer = (weekly.select(week_start.alias("week_start"), "subcategory", "units", "listings").writeStream.format("parquet")
+              .option("path", f"{root}/weekly").option("checkpointLocation", checkpoint).outputMode("append"))
+    return _run(writer, available_now)
 
 
 def read_weekly(spark: SparkSession, root: str) -> DataFrame:
     """The closed weeks emitted by ``stream_weekly_demand``."""
-    return spark.read.parquet(f"{root}/weekly").select("week_start", "subcategory", "units", "listings")
+    return spark.read.schema(WEEKLY_SCHEMA).parquet(f"{root}/weekly")
