@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -35,6 +35,14 @@ ENDS = {**{tag: ("p", ()) for tag in BLOCKS}, "li": ("li", ("ul", "ol", "menu"))
         "th": ("td th", ("tr", "table"))}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NAMED_BY = ("class", "id", "role")
+# Words that names of page parts rarely hold, but names made from headings do.
+SMALL_WORDS = frozenset("a about and by for from how in is of on or the what why with".split())
+
+
+def name_words(value: str) -> list[str]:
+    """The words of an element's names; a name made from a heading, like comments-on-policy, says nothing."""
+    found = [[w.lower() for w in _NAME.findall(name)] for name in value.split()]
+    return [w for words in found for w in (["heading"] if len(words) > 2 and not SMALL_WORDS.isdisjoint(words) else words)]
 
 
 @dataclass
@@ -53,6 +61,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, ["page"])]
         self.open: list[tuple[str, int, int]] = []  # tag, node, label
+        self.count: Counter = Counter()  # open elements by tag
         self.run: Node | None = None
         self.hidden = self.links = 0
         self.feed(html)
@@ -75,26 +84,30 @@ class PageTree(HTMLParser):
             self.run = None if tag in BLOCKS else self.run
             return
         _, node, label = self.open[-1] if self.open else ("", 0, 0)
+        values = dict(attrs)
+        label = 0 if "data-other" in values else 1 if "data-main" in values else label
         if tag in BLOCKS:
-            values = dict(attrs)
-            label = 0 if "data-other" in values else 1 if "data-main" in values else label
-            words = {w.lower() for name in NAMED_BY for w in _NAME.findall(values.get(name) or "")}
+            words = {w for name in NAMED_BY for w in name_words(values.get(name) or "")}
             self.nodes.append(Node(node, [f"tag {tag}", *(f"name {w}" for w in sorted(words))], label=label))
             node = len(self.nodes) - 1
             self.run = None
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
         self.open.append((tag, node, label))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.end([tag], ())
 
     def end(self, tags: list[str], within: tuple) -> None:
         """Close the innermost of ``tags`` and all inside it, but nothing around ``within``."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             name = self.open[depth][0]
             if name in tags:
                 for gone, _, _ in self.open[depth:]:
+                    self.count[gone] -= 1
                     self.hidden -= gone in HIDDEN
                     self.links -= gone == "a"
                     self.run = None if gone in BLOCKS else self.run
@@ -124,7 +137,8 @@ def page_nodes(html: str) -> list[Node]:
     for node in nodes:
         if node.text:
             length = sum(map(len, node.text))
-            node.features = ["text", f"links {round(2 * node.linked / length)}", f"size {min(3, length // 50)}"]
+            place = "bare" if nodes[node.parent].features[0] in ("page", "tag html", "tag body") else "text"
+            node.features = [place, f"links {round(2 * node.linked / length)}", f"size {min(3, length // 50)}"]
     return nodes
 
 

@@ -4,6 +4,8 @@
 for an element and all below it. The pages are made up; they follow common
 layouts of news sites, blogs, manuals, shops and forums. TEXT stands for a
 paragraph, WORDS for a few words, LINKS for a list of links.
+The last ones are plainer: headings that are links, lists of sources, preformatted
+and bare text, and pages without any elements.
 """
 
 LINKS = '<ul><li><a href="#">One</a></li><li><a href="#">Two more</a></li><li><a href="#">Three</a></li></ul>'
@@ -46,4 +48,26 @@ PAGES = [page.replace("LINKS", LINKS).replace("WORDS", WORDS).replace("TEXT", TE
     """<body><nav><p>WORDS</p>LINKS</nav><main><article data-main><h1>WORDS</h1><section><h2>WORDS</h2><p>TEXT</p>
     </section></article><form><p>TEXT</p></form><section class="comments"><article class="comment"><p>TEXT</p></article>
     <article class="comment"><p>WORDS</p></article></section></main></body>""",
+    """<body><nav>LINKS</nav><article data-main><h1><a href="#">WORDS</a></h1><p>TEXT</p><p><a href="#">TEXT</a></p>
+    <h2><a href="#">WORDS</a></h2><p>TEXT</p><h2>WORDS</h2>LINKS</article><footer>LINKS</footer></body>""",
+    """<body><header><h2><a href="#">WORDS</a></h2>LINKS</header><div class="post" data-main><h2><a href="#">WORDS</a></h2>
+    <p>TEXT</p><div class="references sources"><h3>WORDS</h3>LINKS</div></div><div class="sidebar">LINKS</div></body>""",
+    """<body><div class="menu">LINKS</div><section id="comments-on-law" data-main><h1>WORDS</h1><p>TEXT</p><p>TEXT</p>
+    <p>TEXT</p></section><div id="comments"><div class="comment"><p>WORDS</p></div></div></body>""",
+    """<body><main data-main><h1>WORDS</h1><p><a href="#">WORDS</a></p><p>TEXT</p><ul><li><a href="#">WORDS</a></li><li>
+    <a href="#">TEXT</a></li></ul></main><nav>LINKS</nav></body>""",
+    """<body data-main>TEXT<br>WORDS<br><br>TEXT</body>""",
+    """<body data-main><h1>WORDS</h1>TEXT<br>TEXT<p>TEXT</p><div data-other class="nav">LINKS</div></body>""",
+    """<body data-main><pre>TEXT</pre></body>""",
+    """<body><pre data-main>WORDS</pre></body>""",
+    """<pre data-main>TEXT</pre>""",
+    """<span data-main>TEXT WORDS</span>""",
+    """<span data-main>WORDS</span>""",
+    """<h1 data-main>WORDS</h1><p data-main>TEXT</p><p data-main>TEXT</p>""",
+    """<p data-main>TEXT</p><p data-main>TEXT</p><p data-main>WORDS</p>""",
+    """<p data-main>TEXT</p>""",
+    """<body><nav>LINKS</nav><section data-main><h1>WORDS</h1><p>TEXT</p><p>TEXT</p></section><section data-main><h2>WORDS</h2>
+    <p>TEXT</p><p>TEXT</p></section><footer>WORDS</footer></body>""",
+    """<body><div class="menu">LINKS</div><section id="the-state-of-trade" data-main><h2>WORDS</h2><p>TEXT</p><p>TEXT</p>
+    </section><section id="what-comes-next" data-main><h2>WORDS</h2><p>TEXT</p></section></body>""",
 )]

@@ -19,6 +19,7 @@ from pasarlens.session import settle
 
 PACK = "ids binary, vectors binary, width int"
 NONE = np.iinfo(np.int64).max
+LOWEST = -NONE
 
 
 def pack(vectors: DataFrame, rows: int) -> DataFrame:
@@ -29,7 +30,7 @@ def pack(vectors: DataFrame, rows: int) -> DataFrame:
 
         def emit():
             width = max(len(v) for _, v in waiting)
-            matrix = np.zeros((len(waiting), width), np.int32)
+            matrix = np.zeros((len(waiting), width), np.int64)
             for row, (_, v) in zip(matrix, waiting):
                 row[:len(v)] = v
             ids = np.array([i for i, _ in waiting], np.int64)
@@ -51,16 +52,27 @@ def pack(vectors: DataFrame, rows: int) -> DataFrame:
 def unpack(ids: bytes, vectors: bytes, width: int, wide: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors; vectors are filled up to ``wide`` components with zeros."""
     names = np.frombuffer(ids, np.int64)
-    matrix = np.zeros((len(names), wide))
-    matrix[:, :width] = np.frombuffer(vectors, np.int32).reshape(len(names), width)
+    matrix = np.zeros((len(names), wide), np.int64)
+    matrix[:, :width] = np.frombuffer(vectors, np.int64).reshape(len(names), width)
     return names, matrix
 
 
-def best_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
-                   block: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """(scores, ids) of each query's k best vectors, best first; missing ones have id NONE."""
-    scores = np.full((len(queries), k), -np.inf)
-    names = np.full((len(queries), k), NONE)
+def as_exact(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floating-point numbers, which multiply faster, where all products stay exact."""
+    largest = [float(np.abs(m.astype(float)).max(initial=0)) for m in (queries, vectors)]
+    small = largest[0] * largest[1] * queries.shape[1] < 2 ** 52
+    return (queries.astype(float), vectors.astype(float)) if small else (queries, vectors)
+
+
+def nothing_yet(queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(scores, ids) before any vector was seen."""
+    return np.full((queries, k), LOWEST), np.full((queries, k), NONE)
+
+
+def best_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+                   so_far: tuple[np.ndarray, np.ndarray], block: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """(scores, ids) of each query's best vectors, best first, among these and the best ``so_far``."""
+    (scores, names), k = (x.copy() for x in so_far), so_far[0].shape[1]
     starts = np.arange(0, len(ids), block)
     high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
@@ -72,19 +84,20 @@ def best_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
         for at in np.unique(turn[live]):
             chosen = live[turn[live] == at]
             part = slice(starts[at], starts[at] + block)
-            found = queries[chosen] @ vectors[part].T
-            found[query_ids[chosen][:, None] == ids[part][None, :]] = -np.inf
+            found = (queries[chosen] @ vectors[part].T).astype(np.int64)
+            found[query_ids[chosen][:, None] == ids[part][None, :]] = LOWEST
             both = np.concatenate([scores[chosen], found], axis=1)
             who = np.concatenate([names[chosen], np.broadcast_to(ids[part], found.shape)], axis=1)
+            who[both == LOWEST] = NONE
             best = np.lexsort((who, -both), axis=1)[:, :k]
             scores[chosen] = np.take_along_axis(both, best, axis=1)
             names[chosen] = np.take_along_axis(who, best, axis=1)
-    return scores, np.where(np.isfinite(scores), names, NONE)
+    return scores, names
 
 
 def quantized(vector: Column, scale: int = 64) -> Column:
     """floor(scale * x) of each component; null for a vector with a null or non-finite one."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return F.when(finite, whole)
 
@@ -96,27 +109,39 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pack_rows: int =
     Both tables hold (vec_id, vector) with whole numbers. Rows without an id or a
     vector take no part, and a query is never its own answer. A shorter vector
     counts as filled up with zeros. All packs of queries meet all packs of vectors:
-    the packs are dealt into ``groups``, and each pack of queries visits every group.
+    the packs are dealt into ``groups``, and each pack of queries visits every
+    group, where it keeps one list of its best vectors so far.
     """
+    spark = vectors.sparkSession
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    placed = vectors.where(usable).select("vec_id", "vector").repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-    groups = groups or int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = settle(vectors.where(usable).select("vec_id", "vector").repartitionByRange("vec_id").sortWithinPartitions("vec_id"))
+    groups = groups or min(int(spark.conf.get("spark.sql.shuffle.partitions")), placed.count() // pack_rows + 1)
     index = settle(pack(placed, pack_rows)).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
     asked = settle(pack(queries.where(usable).select("vec_id", "vector").coalesce(1 + groups // 8), query_rows))
     asked = asked.select(*[F.col(c).alias(f"q_{c}") for c in asked.columns],
                          F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def rows(query_ids: np.ndarray, scores: np.ndarray, names: np.ndarray) -> pd.DataFrame:
+            found = names != NONE
+            return pd.DataFrame({"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": names[found],
+                                 "score": scores[found]})
+
+        at, query_ids, best = None, None, None
         for batch in batches:
             for row in batch.itertuples():
                 wide = max(row.width, row.q_width)
                 ids, matrix = unpack(row.ids, row.vectors, row.width, wide)
+                if row.q_ids != at:  # the join lists a pack of queries with one vector pack after the other
+                    if at is not None:
+                        yield rows(query_ids, *best)
+                    at, best = row.q_ids, nothing_yet(len(row.q_ids) // 8, k)
                 query_ids, wanted = unpack(row.q_ids, row.q_vectors, row.q_width, wide)
-                scores, names = best_in_blocks(query_ids, wanted, ids, matrix, k)
-                found = names != NONE
-                yield pd.DataFrame({"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": names[found],
-                                    "score": scores[found].astype(np.int64)})
+                wanted, matrix = as_exact(wanted, matrix)
+                best = best_in_blocks(query_ids, wanted, ids, matrix, best)
+        if at is not None:
+            yield rows(query_ids, *best)
 
-    found = index.join(asked, "group").drop("group").mapInPandas(score, "query_id long, vec_id long, score long")
+    found = asked.join(index, "group").drop("group").mapInPandas(score, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -40,6 +40,15 @@ def test_ties_and_small_packs(spark):
     assert topk.top_k(frame.limit(0), frame).count() == topk.top_k(frame, frame.limit(0)).count() == 0
 
 
+def test_large_components_stay_exact(spark):
+    """Components over 2 ** 31 after scaling, and scores that floating-point numbers cannot hold."""
+    rows = [(i, [40e6 + i, 3.0 * i]) for i in range(50)] + [(50, [-1e8, 5.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = frame.select("vec_id", topk.quantized(F.col("embedding")).alias("vector"))
+    got = {tuple(r) for r in topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20, pack_rows=8).collect()}
+    assert got == expected_nearest(rows)
+
+
 @pytest.fixture(scope="module")
 def count():
     return token_trees.piece_counter()()
@@ -101,3 +110,17 @@ def test_pipeline_with_odd_and_without_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd_dir).count() == 0
+
+
+def test_pipeline_leaves_other_columns_alone(spark, small_dir):
+    """Extra columns with every name that the operators use inside or give to their results."""
+    names = """hits n_words n_hit items contaminated severity chance toxic size source_size target taken copies copy n_removed
+        _digest digest fingerprint root component_id _cut_doc _cut_spans _mix_source key doc spans a.b _others""".split()
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    extra = docs.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    for name, stage in corpus_pipeline.STAGES:
+        kept, plain = stage(spark, extra, small_dir), stage(spark, docs, small_dir)
+        assert kept.columns[:len(extra.columns)] == extra.columns, name
+        rows = kept.select(*[F.col(f"`{c}`") for c in kept.columns]).collect()
+        assert all(row[extra.columns.index(c)] == f"{c} {row['doc_id']}" for row in rows for c in names), name
+        assert sorted(r["doc_id"] for r in rows) == sorted(r["doc_id"] for r in plain.select("doc_id").collect()), name

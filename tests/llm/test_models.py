@@ -5,6 +5,7 @@ import itertools
 import math
 import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -59,6 +60,38 @@ def test_unseen_layout_and_broken_markup():
     assert isinstance(extraction.extract("<div>" * 3000 + "deep", model), str)
 
 
+STORY = "The council met on Tuesday to talk about the bridge. It costs more than planned, and it opens a year late."
+MENU = '<div class="menu"><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></div>'
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"{MENU}<article><h1><a href='/b'>Bridge</a></h1><p>{STORY}</p><p><a href='/r'>Read the report</a></p></article>",
+     ["Bridge", STORY, "Read the report"]),
+    (f"{MENU}<article><h1>Bridge</h1><p>{STORY}</p><h2>Sources</h2><ul><li><a href='1'>Minutes</a></li><li><a href='2'>Costs</a>"
+     "</li></ul></article><footer>Imprint</footer>", ["Bridge", STORY, "Sources", "Minutes", "Costs"]),
+    (f"Bridge\n\n{STORY}", [f"Bridge {STORY}"]),
+    ("Hello there", ["Hello there"]),
+    (f"<html><body><pre>Notes\n  {STORY}</pre></body></html>", [f"Notes {STORY}"]),
+    (f"<html><body>{STORY}<br><br>{STORY}<br>End.</body></html>", [f"{STORY} {STORY} End."]),
+    (f"<html><body>{MENU}<section id='comments-on-policy'><h1>Comments on policy</h1><p>{STORY}</p></section>"
+     f"<div id='comments'><div class='comment'><p>{STORY}</p></div></div></body></html>", ["Comments on policy", STORY]),
+])
+def test_plain_and_linked_layouts(page, expected):
+    """Layouts of made-up pages that the model has not seen."""
+    assert extraction.extract(page, extraction.train()) == "\n\n".join(expected)
+
+
+def test_time_grows_with_the_page_only():
+    model = extraction.train()
+    seconds = []
+    for n in (20_000, 200_000):
+        page = "<b>" * n + "text" + "</i>" * n + "<p>" + STORY * (n // 100)
+        start = time.perf_counter()
+        assert extraction.extract(page, model).startswith("text")
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 40 * seconds[0]  # ten times the page; a quadratic parser would take a hundred times as long
+
+
 def test_head_without_an_end_tag():
     model = extraction.train()
     body = "A long enough sentence about something, that goes on for a while. And then another one follows it."
