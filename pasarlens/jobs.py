@@ -603,3 +603,25 @@ def bilingual_flavors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand per flavor with Indonesian and English names counted as one."""
     t = Tables(spark, tables_dir)
     return opportunity.bilingual_flavors(t.products, t.spec_terms)
+
+
+# ------------------------------------------------------------- what follows what
+
+def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed record: published, dropped, a repeat or hidden by a dropped one."""
+    return quality.record_lineage(Tables(spark, tables_dir).raw_listings)
+
+
+def launch_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How new listings fare in the months after they appear."""
+    return temporal.launch_cohorts(Tables(spark, tables_dir).listing_observations)
+
+
+def price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales after a price was cut, kept or raised."""
+    return temporal.price_response(Tables(spark, tables_dir).listing_observations)
+
+
+def interest_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether search interest runs ahead of sales, and by how many weeks."""
+    return temporal.interest_lead(latest_interest(spark, tables_dir), Tables(spark, tables_dir).listing_observations)
