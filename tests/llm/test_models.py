@@ -121,6 +121,28 @@ def test_severity_of_held_out_documents():
     assert expected[grades[1000:] == 0].max() < expected[grades[1000:] == 2].min()
 
 
+def test_severity_fit_reaches_the_best_likelihood():
+    """Against all combinations of two weights and two thresholds on a fine grid."""
+    counts = {(): (20, 2, 1), (0,): (5, 9, 4), (2,): (2, 3, 9), (0, 2): (1, 2, 12)}  # features: documents of each grade
+    features = [list(f) for f, grades in counts.items() for n in grades for _ in range(n)]
+    grades = np.array([g for row in counts.values() for g, n in enumerate(row) for _ in range(n)])
+    penalty = 2e-3
+
+    def loss(a, b, low, high):
+        total = penalty * (np.abs(a) + np.abs(b))
+        for f, row in counts.items():
+            score = a * (0 in f) + b * (2 in f)
+            first, second = 1 / (1 + np.exp(low - score)), 1 / (1 + np.exp(high - score))
+            for n, chance in zip(row, (1 - first, first - second, second)):
+                total = total - n * np.log(np.maximum(chance, 1e-12)) / len(grades)
+        return total
+
+    model = severity.fit(features, grades, 1 << 10, penalty=penalty, rounds=4000, least=1)
+    grid = np.arange(-1, 5, 0.2)
+    best = loss(*np.meshgrid(grid, grid, grid, grid, indexing="ij", sparse=True)).min()
+    assert loss(model.weights.get(0, 0.0), model.weights.get(2, 0.0), *model.thresholds) <= best + 1e-4
+
+
 def test_severity_finds_labelled_documents(spark, small_dir):
     folder = small_dir.replace("sf0.001", "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
