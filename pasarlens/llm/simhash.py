@@ -42,20 +42,32 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return compute(text.cast("binary"))
 
 
-def fingerprint_components(prints: DataFrame, max_distance: int = 2, shard_size: int = 8192,
-                           sample_limit: int = 65_536) -> DataFrame:
-    """(fingerprint, root) for the fingerprints that have another within ``max_distance`` bits.
+def shard_tree(prints: DataFrame, max_distance: int, shard_size: int = 1 << 19, per_shard: int = 64) -> list[tuple]:
+    """A vantage-point tree that deals distinct fingerprints into shards of about ``shard_size``.
 
-    ``prints`` holds distinct fingerprints. A vantage-point tree built on at most
-    ``sample_limit`` of them deals all fingerprints into shards of about
-    ``shard_size``; the sample only decides how even the shards are. Each shard
-    then finds its close pairs exactly with a tree of its own, and a shard's
-    links span its groups instead of listing every pair.
+    Fingerprints near a border go to both sides, so fewer and larger shards mean
+    fewer copies; small tables are still dealt into a few. The tree is built on a
+    sample of ``per_shard`` fingerprints for each shard, but 16,384 at least, which
+    only decides how even the shards are.
     """
     total = prints.count()
-    rows = prints.orderBy(F.xxhash64("fingerprint")).limit(sample_limit).collect() if total > shard_size else []
+    size = min(shard_size, max(1 << 14, total // 4))
+    if total <= size:
+        return []
+    rows = prints.orderBy(F.xxhash64("fingerprint")).limit(max(1 << 14, per_shard * total // size)).collect()
     sample = np.array([r[0] for r in rows], np.int64).view(np.uint64)
-    tree = vantage.build(sample, max(16, len(sample) * shard_size // max(total, 1)), max_distance)
+    return vantage.build(sample, len(sample) * size // total, max_distance)
+
+
+def fingerprint_components(prints: DataFrame, max_distance: int = 2, **sharding) -> DataFrame:
+    """(fingerprint, root) for the fingerprints that have another within ``max_distance`` bits.
+
+    ``prints`` holds distinct fingerprints. They are dealt into shards
+    (``shard_tree``) so that any two close ones meet in one. Each shard then finds
+    its close pairs exactly with a tree of its own, and a shard's links span its
+    groups instead of listing every pair.
+    """
+    tree = shard_tree(prints, max_distance, **sharding)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
-from pasarlens.llm.common import SPACED_WORD, Memo, word_count
+from pasarlens.llm.common import SPACED_WORD, Memo, attach, word_count
 from pasarlens.llm.decontamination import merge_spans
 from pasarlens.session import settle
 
@@ -151,22 +151,24 @@ def repeated_spans(docs: DataFrame, window: int, id_col: str, text_col: str) ->
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.hash(text_col).alias("key"), F.col(text_col).alias("text"))
+    rows = F.count(F.lit(1)).alias("n")
+    first, last = F.min("doc").alias("low"), F.max("doc").alias("high")
     short = settle(texts.select("doc", "key", F.inline(_anchor_column(F.col("text"), window))))
-    shared = (short.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-              .where("low < high").select("anchor"))
-    level = settle(short.join(shared, "anchor", "left_semi"))
+    shared = settle(short.groupBy("anchor").agg(first, last, rows).where("low < high").select("anchor", "n"))
+    level = settle(attach(short, shared, ["anchor"], "n").drop("n"))
 
-    owners = settle(level.groupBy("anchor", "stretch").agg(F.min("doc").alias("owner")))
-    varied = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    covered = level.join(owners, ["anchor", "stretch"]).where("doc > owner").select(
+    owners = settle(level.groupBy("anchor", "stretch").agg(F.min("doc").alias("owner"), rows))
+    varied = settle(owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1"))
+    several = settle(attach(owners, varied, ["anchor"], "stretches").drop("stretches"))
+    covered = attach(level, owners, ["anchor", "stretch"], "n").where("doc > owner").select(
         "doc", "key", F.col("first").alias("start"), (F.col("last") + window).alias("stop"))
-    single = (level.join(owners.join(varied, "anchor", "left_semi"), ["anchor", "stretch"]).where("doc = owner")
+    single = (attach(level, several, ["anchor", "stretch"], "n").where("doc = owner")
               .groupBy("doc", "key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
 
     full = settle(texts.join(single, ["doc", "key"])
                   .select("doc", "key", F.inline(_window_column(F.col("text"), F.col("ranges"), window))))
-    holders = full.groupBy("h1", "h2").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    edges = full.join(holders, ["h1", "h2"]).where("doc > low").select(
+    holders = settle(full.groupBy("h1", "h2").agg(first, last, rows).where("low < high").select("h1", "h2", "low", "n"))
+    edges = attach(full, holders, ["h1", "h2"], "n").where("doc > low").select(
         "doc", "key", "start", (F.col("start") + window).alias("stop"))
     return (covered.union(edges).groupBy("doc", "key")
             .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))

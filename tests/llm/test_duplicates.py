@@ -178,7 +178,7 @@ def test_tree_links_span_the_close_pairs():
 def test_shards_together_find_every_component(spark):
     points = clustered_points()
     frame = spark.createDataFrame([(p,) for p in points.view(np.int64).tolist()], "fingerprint long")
-    found = {r[0]: r[1] for r in simhash.fingerprint_components(frame, 2, shard_size=500, sample_limit=2000).collect()}
+    found = {r[0]: r[1] for r in simhash.fingerprint_components(frame, 2, shard_size=500).collect()}
     low, high = vantage.spanning_links(points, 2)
     order = {p: i for i, p in enumerate(points.view(np.int64).tolist())}
     root = vantage.roots(len(points), *(np.array([order[v] for v in x.view(np.int64).tolist()]) for x in (low, high)))
