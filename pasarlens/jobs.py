@@ -9,13 +9,15 @@ folder. Parameters default to the dashboard's example choices.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pasarlens.functions.parsing import normalize_price, normalize_sold_count
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.operators import (cleaning, enrichment, geo, market, opportunity, panels, quality, temporal, titles,
                                  views)
-from pasarlens.plans import history, refresh
+from pasarlens.plans import history, reach, refresh, title_index
 from pasarlens.session import settle, work_dir
 from pasarlens.sources import interest, publish, search
 from pasarlens.sources.tables import Tables
@@ -212,6 +214,17 @@ def search_listings(spark: SparkSession, tables_dir: str, text: str = "KEJU",
     return market.search_listings(Tables(spark, tables_dir).products, text, start_date, end_date)
 
 
+def indexed_search(spark: SparkSession, tables_dir: str, texts: tuple[str, ...] = ("keju", "Wafer", "ml"),
+                   blocks: int = 16) -> DataFrame:
+    """Listings found for each search text through an index of the titles, built once for all of them."""
+    root = work_dir(spark, "title_index")
+    title_index.build_title_index(Tables(spark, tables_dir).products, root, blocks)
+    found = [title_index.search_index(spark, root, text).select(F.lit(text).alias("search_text"), "product_url",
+                                                                "product_name", "price", "sold_count")
+             for text in texts]
+    return reduce(DataFrame.unionByName, found)
+
+
 def store_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand against shop count per normalized title: the 200 best-selling rated groups."""
     return market.store_distribution(Tables(spark, tables_dir).products)
@@ -625,3 +638,14 @@ def price_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 def interest_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether search interest runs ahead of sales, and by how many weeks."""
     return temporal.interest_lead(latest_interest(spark, tables_dir), Tables(spark, tables_dir).listing_observations)
+
+
+def active_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listings, shops and locations seen per subcategory and month, with totals, from daily sketches.
+
+    They are approximate, mostly within 2 %. A null subcategory or month stands for all.
+    """
+    root = f"{work_dir(spark, 'active_market')}/days"
+    reach.add_days(Tables(spark, tables_dir).listing_observations, root)
+    days = reach.read_days(spark, root).withColumn("month", F.trunc("day", "month"))
+    return reach.count_reach(days, "subcategory", "month")

@@ -23,8 +23,8 @@ from pasarlens.functions.parsing import (json_blank, normalize_price, normalize_
                                          parse_whole_or_zero)
 from pasarlens.functions.specs import extract_weight, first_term, vocabulary
 from pasarlens.functions.text import empty_to_null, strip_unicode
-from pasarlens.lookups import broadcast_if_small
-from pasarlens.lookups import text_list
+from pasarlens.lookups import broadcast_if_small, row_count_at_most, text_list
+from pasarlens.operators.terms import FEW, add_first_term
 from pasarlens.session import settle
 from pasarlens.schemas import PRODUCT_COLUMNS, RAW_COLUMNS, RAW_LISTING_SCHEMA
 
@@ -150,6 +150,10 @@ def resolve_provinces(df: DataFrame, gazetteer: DataFrame,
 
 def extract_specs(df: DataFrame, terms: DataFrame, title_col: str = "product_name") -> DataFrame:
     """Add ``flavor``, ``weight`` and ``variant`` read from the title."""
+    if not row_count_at_most(terms, FEW):
+        df = (add_first_term(df, title_col, terms.where("kind = 'flavor'"), "flavor")
+              .withColumn("flavor", F.translate("flavor", " ", "_")).withColumn("weight", extract_weight(F.col(title_col))))
+        return add_first_term(df, title_col, terms.where("kind = 'variant'"), "variant")
     flavors = vocabulary(terms, "flavor")
     variants = vocabulary(terms, "variant")
     title = F.col(title_col)

@@ -2,15 +2,16 @@
 
 The gazetteer (place, province, priority, coordinates) is a lookup.
 Exact matches use size-checked broadcast joins; the loose "contains" matching
-of the province roll-up searches one constant array of places, for per-location
-totals (aggregate first, then match).
+of the province roll-up works on per-location totals (aggregate first, then match):
+it searches one constant array of places, or a join by letter groups if there are many.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pasarlens.lookups import broadcast_if_small, text_list
+from pasarlens.lookups import broadcast_if_small, row_count_at_most, text_list
+from pasarlens.operators.terms import FEW, similar_places
 
 FALLBACK_PROVINCE = "Lainnya"
 
@@ -106,9 +107,13 @@ def province_rollup(products: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Listings and units per province, matching locations to the gazetteer loosely."""
     by_location = products.groupBy("shop_location").agg(
         F.count(F.lit(1)).alias("listings"), F.sum("sold_count").alias("units"))
-    places = _ordered_places(gazetteer)
-    return (by_location.withColumn("province", loose_province(F.col("shop_location"), places))
-            .groupBy("province").agg(F.sum("listings").alias("listings"),
+    if row_count_at_most(gazetteer, FEW):
+        located = by_location.withColumn("province", loose_province(F.col("shop_location"), _ordered_places(gazetteer)))
+    else:
+        found = similar_places(by_location.select(F.col("shop_location").alias("location")), gazetteer)
+        province = F.when(F.col("location").isNull(), F.lit(FALLBACK_PROVINCE)).otherwise(F.col("province"))
+        located = by_location.join(found, F.col("shop_location") == F.col("location"), "left").withColumn("province", province)
+    return (located.groupBy("province").agg(F.sum("listings").alias("listings"),
                                      F.sum("units").alias("units")))
 
 
