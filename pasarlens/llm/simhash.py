@@ -51,7 +51,7 @@ def shard_tree(prints: DataFrame, max_distance: int, shard_size: int = 1 << 19,
     only decides how even the shards are.
     """
     total = prints.count()
-    size = min(shard_size, max(1 << 14, total // 4))
+    size = min(shard_size, max(1 << 13, total // 4))
     if total <= size:
         return []
     rows = prints.orderBy(F.xxhash64("fingerprint")).limit(max(1 << 14, per_shard * total // size)).collect()
