@@ -1,9 +1,10 @@
 """Exact nearest vectors by inner product, with block-at-a-time pruning.
 
-Vectors lie in blocks of neighbouring ids. For each query, the largest value a
+Vectors lie in blocks of neighbouring rows. For each query, the largest value a
 block can give is the sum over its dimensions of the best term there: the query's
 component times the block's largest or smallest one. Blocks are scored from the
-highest such bound down, until the bound falls below the k-th score so far.
+highest such bounds down, each only for the queries whose bound there still reaches
+their k-th score so far.
 """
 
 from __future__ import annotations
@@ -13,55 +14,48 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pasarlens.session import settle
 
-PACK = "ids binary, vectors binary, width int"
+PACK = "ids binary, vectors binary, width int, kind string"
 NONE = np.iinfo(np.int64).max
 LOWEST = -NONE
 
 
 def pack(vectors: DataFrame, rows: int) -> DataFrame:
-    """Rows of (id, vector) as matrices of at most ``rows`` neighbouring ids."""
+    """Rows of (id, vector) as matrices of at most ``rows`` neighbouring rows, in the smallest whole-number type."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
-
-        def emit():
-            width = max(len(v) for _, v in waiting)
-            matrix = np.zeros((len(waiting), width), np.int64)
-            for row, (_, v) in zip(matrix, waiting):
-                row[:len(v)] = v
-            ids = np.array([i for i, _ in waiting], np.int64)
-            return pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([matrix.tobytes()]),
-                                               pa.array([width], pa.int32())], ["ids", "vectors", "width"])
-
         for batch in batches:
-            for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                waiting.append(pair)
-                if len(waiting) == rows:
-                    yield emit()
-                    waiting.clear()
-        if waiting:
-            yield emit()
+            for start in range(0, batch.num_rows, rows):
+                ids, lists = batch.slice(start, rows).columns
+                lengths = pc.list_value_length(lists).to_numpy()
+                matrix = np.zeros((len(ids), lengths.max()), np.int64)
+                matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+                small = next(m for m in map(matrix.astype, ("int8", "int16", "int32", "int64")) if np.array_equal(m, matrix))
+                yield pa.RecordBatch.from_pydict({
+                    "ids": [ids.to_numpy().astype(np.int64).tobytes()], "vectors": [small.tobytes()],
+                    "width": pa.array([matrix.shape[1]], pa.int32()), "kind": [small.dtype.name]})
 
     return vectors.mapInArrow(gather, PACK)
 
 
-def unpack(ids: bytes, vectors: bytes, width: int, wide: int) -> tuple[np.ndarray, np.ndarray]:
+def unpack(ids: bytes, vectors: bytes, width: int, kind: str, wide: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors; vectors are filled up to ``wide`` components with zeros."""
     names = np.frombuffer(ids, np.int64)
     matrix = np.zeros((len(names), wide), np.int64)
-    matrix[:, :width] = np.frombuffer(vectors, np.int64).reshape(len(names), width)
+    matrix[:, :width] = np.frombuffer(vectors, kind).reshape(len(names), width)
     return names, matrix
 
 
 def as_exact(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both as floating-point numbers, which multiply faster, where all products stay exact."""
+    """Both in the floating-point type that multiplies fastest and keeps all products exact, if there is one."""
     largest = [float(np.abs(m.astype(float)).max(initial=0)) for m in (queries, vectors)]
-    small = largest[0] * largest[1] * queries.shape[1] < 2 ** 52
-    return (queries.astype(float), vectors.astype(float)) if small else (queries, vectors)
+    reach = largest[0] * largest[1] * queries.shape[1]
+    kind = np.float32 if reach < 2 ** 23 else np.float64 if reach < 2 ** 52 else np.int64
+    return queries.astype(kind), vectors.astype(kind)
 
 
 def nothing_yet(queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,22 +70,23 @@ def best_in_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     starts = np.arange(0, len(ids), block)
     high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    live = np.arange(len(queries))
-    for turn in order.T:
+    for at in np.argsort(-bounds.sum(axis=0, dtype=float), kind="stable"):
         # A block whose bound equals the k-th score may hold a smaller id with that score.
-        live = live[bounds[live, turn[live]] >= scores[live, -1]]
-        for at in np.unique(turn[live]):
-            chosen = live[turn[live] == at]
-            part = slice(starts[at], starts[at] + block)
-            found = (queries[chosen] @ vectors[part].T).astype(np.int64)
-            found[query_ids[chosen][:, None] == ids[part][None, :]] = LOWEST
-            both = np.concatenate([scores[chosen], found], axis=1)
-            who = np.concatenate([names[chosen], np.broadcast_to(ids[part], found.shape)], axis=1)
-            who[both == LOWEST] = NONE
-            best = np.lexsort((who, -both), axis=1)[:, :k]
-            scores[chosen] = np.take_along_axis(both, best, axis=1)
-            names[chosen] = np.take_along_axis(who, best, axis=1)
+        live = np.flatnonzero(bounds[:, at] >= scores[:, -1].astype(bounds.dtype))
+        part = slice(starts[at], starts[at] + block)
+        found = queries[live] @ vectors[part].T
+        hits = np.flatnonzero(found >= scores[live, -1].astype(found.dtype)[:, None])
+        row, column = np.divmod(hits, found.shape[1])
+        row, name, score = live[row], ids[part][column], found.ravel()[hits].astype(np.int64)
+        better = (score > scores[row, -1]) | (score == scores[row, -1]) & (name < names[row, -1])
+        better &= name != query_ids[row]
+        changed = np.unique(row[better])
+        row = np.concatenate([np.repeat(changed, k), row[better]])
+        score = np.concatenate([scores[changed].ravel(), score[better]])
+        name = np.concatenate([names[changed].ravel(), name[better]])
+        order = np.lexsort((name, -score, row))
+        best = order[np.searchsorted(row[order], changed)[:, None] + np.arange(k)]
+        scores[changed], names[changed] = score[best], name[best]
     return scores, names
 
 
@@ -109,17 +104,26 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pack_rows: int =
     Both tables hold (vec_id, vector) with whole numbers. Rows without an id or a
     vector take no part, and a query is never its own answer. A shorter vector
     counts as filled up with zeros. All packs of queries meet all packs of vectors:
-    the packs are dealt into ``groups``, and each pack of queries visits every
-    group, where it keeps one list of its best vectors so far.
+    vectors are dealt into ``groups`` and queries into parts, and each part meets
+    each group in a task of its own, where a pack of queries keeps one list of its
+    best vectors so far. Both sides are shuffled there, however small they look:
+    a broadcast would send every copy of them through the driver.
     """
-    spark = vectors.sparkSession
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    placed = settle(vectors.where(usable).select("vec_id", "vector").repartitionByRange("vec_id").sortWithinPartitions("vec_id"))
-    groups = groups or min(int(spark.conf.get("spark.sql.shuffle.partitions")), placed.count() // pack_rows + 1)
-    index = settle(pack(placed, pack_rows)).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int"))
-    asked = settle(pack(queries.where(usable).select("vec_id", "vector").coalesce(1 + groups // 8), query_rows))
-    asked = asked.select(*[F.col(c).alias(f"q_{c}") for c in asked.columns],
-                         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+    index = settle(pack(vectors.where(usable).select("vec_id", "vector"), pack_rows))
+    total = index.agg(F.sum(F.length("ids"))).first()[0] or 0
+    # Large groups give few lists to merge; beyond two million vectors one would strain a task.
+    groups = groups or max(min(16, total // 8 // 65_536), total // 8 // 2_000_000) + 1
+    wanted = queries.where(usable).select("vec_id", "vector")
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(-(-tasks // groups), wanted.count() // query_rows + 1)
+    asked = settle(pack(wanted.repartition(parts), query_rows).withColumn("part", F.spark_partition_id()))
+
+    cell = ["part", "group"]
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    index = index.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")).withColumn("part", every(parts))
+    asked = asked.select("part", *[F.col(c).alias(f"q_{c}") for c in asked.columns if c != "part"], every(groups).alias("group"))
+    index, asked = (side.repartition(4 * groups * parts, *cell) for side in (index, asked))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows(query_ids: np.ndarray, scores: np.ndarray, names: np.ndarray) -> pd.DataFrame:
@@ -131,17 +135,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pack_rows: int =
         for batch in batches:
             for row in batch.itertuples():
                 wide = max(row.width, row.q_width)
-                ids, matrix = unpack(row.ids, row.vectors, row.width, wide)
+                ids, matrix = unpack(row.ids, row.vectors, row.width, row.kind, wide)
                 if row.q_ids != at:  # the join lists a pack of queries with one vector pack after the other
                     if at is not None:
                         yield rows(query_ids, *best)
                     at, best = row.q_ids, nothing_yet(len(row.q_ids) // 8, k)
-                query_ids, wanted = unpack(row.q_ids, row.q_vectors, row.q_width, wide)
+                query_ids, wanted = unpack(row.q_ids, row.q_vectors, row.q_width, row.q_kind, wide)
                 wanted, matrix = as_exact(wanted, matrix)
                 best = best_in_blocks(query_ids, wanted, ids, matrix, best)
         if at is not None:
             yield rows(query_ids, *best)
 
-    found = asked.join(index, "group").drop("group").mapInPandas(score, "query_id long, vec_id long, score long")
+    found = asked.hint("merge").join(index, cell).drop(*cell).mapInPandas(score, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -49,6 +49,14 @@ def test_large_components_stay_exact(spark):
     assert got == expected_nearest(rows)
 
 
+def test_vectors_are_never_broadcast(spark):
+    """The copies of small packs that meet every group can be large, and a broadcast passes through the driver."""
+    frame = spark.range(100).selectExpr("id as vec_id", "array(int(id % 7), int(id % 5)) as vector")
+    found = topk.top_k(frame, frame.where("vec_id % 20 = 0"), 3, pack_rows=10, groups=4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 15
+
+
 @pytest.fixture(scope="module")
 def count():
     return token_trees.piece_counter()()
