@@ -9,16 +9,21 @@ supersede older ones, so a replayed batch adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from pasarlens.operators.cleaning import clean_listings, url_group
+from pasarlens.operators.cleaning import curate_priced, prepare_priced, url_group
 from pasarlens.functions.parsing import parse_iso_timestamp
-from pasarlens.schemas import RAW_COLUMNS
+from pasarlens.schemas import PRODUCT_COLUMNS, RAW_COLUMNS, RAW_LISTING_SCHEMA
 from pasarlens.sources.landing import parse_landed_files
 from pasarlens.sources.versioned import append_day_runs, read_latest_day_runs
 
 
+STAGED_SCHEMA = StructType(list(RAW_LISTING_SCHEMA.fields)).add("snapshot_date", "date")
+
+
 def read_file_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of files landing in ``folder``, oldest files first."""
@@ -78,29 +83,30 @@ def stream_snapshot_history(stream: DataFrame, keywords: DataFrame, gazetteer: D
     batches) collapse in the first-record-per-URL step, so they change nothing.
     """
     staged_root, history_root = f"{root}/staged_by_day", f"{root}/history"
+    day = "snapshot_date"
 
     def upkeep(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RAW_COLUMNS).withColumn(
-            "snapshot_date", F.to_date(parse_iso_timestamp(F.col("timestamp")))).persist()
+        # Landed files hold a run's day and a few late records, so every task writes few days.
+        touched = Observation()
+        (batch.select(*RAW_COLUMNS).withColumn(day, F.to_date(parse_iso_timestamp(F.col("timestamp"))))
+         .observe(touched, F.collect_set(F.col(day).cast("string")).alias("days"))
+         .write.mode("append").partitionBy(day).parquet(staged_root))
+        days = [date.fromisoformat(d) for d in touched.get["days"]]  # days in this batch
+        if days:
+            rebuild_days(batch.sparkSession, days)
+
+    def rebuild_days(spark: SparkSession, days: list[date]) -> None:
+        # Replayed or repeated records collapse in the first-row-per-URL step.
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_root).where(F.col(day).isin(days))
+        priced = prepare_priced(staged, keywords, [day])
+        # Kept only for this batch, in the order of the history's files: the medians
+        # and the rows are read from here, and nothing is shuffled after it.
+        priced = priced.select(day, *[c for c in PRODUCT_COLUMNS if c in priced.columns]).repartitionByRange(
+            day, "product_url").persist()
         try:
-            rebuild_days(batch.sparkSession, rows)
+            append_day_runs(curate_priced(priced, gazetteer, terms, [day]), history_root, day)
         finally:
-            rows.unpersist()
-
-    def rebuild_days(spark: SparkSession, rows: DataFrame) -> None:
-        (rows.repartitionByRange("snapshot_date", "source_file", "file_pos").write.mode("append")
-         .partitionBy("snapshot_date").parquet(staged_root))
-        days = [r[0] for r in rows.select("snapshot_date").distinct().collect()]  # days in this batch
-        if not days:
-            return
-        # Replayed or repeated records collapse in the first-row-per-URL step.
-        staged = spark.read.parquet(staged_root).where(F.col("snapshot_date").isin(days))
-        # The lineage is short (staged files of the touched days), so the rebuild
-        # recomputes rather than writing an intermediate copy every batch.
-        rebuilt = clean_listings(staged.select("snapshot_date", *RAW_COLUMNS), keywords, gazetteer,
-                                 terms, by=["snapshot_date"], materialize=False)
-        append_day_runs(rebuilt, history_root, "snapshot_date",
-                        cluster_by=["snapshot_date", "product_url"])
+            priced.unpersist()
 
     writer = stream.writeStream.foreachBatch(upkeep).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

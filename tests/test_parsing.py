@@ -73,3 +73,10 @@ def test_title_specs(spark, title, flavor, weight, variant):
 def test_title_keys(spark, title, key):
     df = spark.createDataFrame([(title,)], "t string")
     assert df.select(title_key(F.col("t"))).first()[0] == key
+
+
+def test_titles_are_lowered_once_for_all_terms(spark):
+    frame = spark.createDataFrame([("Permen KEJU Susu 1,5 \u212aG",), ("",), (None,)], "title string")
+    found = frame.select(first_term(F.col("title"), ["susu", "keju"]).alias("term"), extract_weight(F.col("title")).alias("weight"))
+    assert "contains(lower" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [tuple(r) for r in found.collect()] == [("susu", "1.5kg"), (None, None), (None, None)]
